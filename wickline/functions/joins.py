@@ -1,0 +1,31 @@
+"""Joins against small derived tables.
+
+A small side (one row per series, per topic, per window index) is
+broadcast only after its row count has been measured against a limit;
+above the limit the join is left to Spark's shuffle join, where adaptive
+execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a derived side may have and still be broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Return ``small`` with a broadcast hint when it has at most ``limit`` rows.
+
+    The side is persisted first so that measuring it does not compute it twice.
+    Lost cached blocks are recomputed from lineage.
+    """
+    small = small.persist()
+    n = small.limit(limit + 1).count()
+    return F.broadcast(small) if n <= limit else small
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    return big.join(bounded_broadcast(small, limit), on, how)
