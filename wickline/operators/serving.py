@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.joins import bounded_broadcast
 from wickline.operators.decode import CANDLE_FIELDS
 
 SNAPSHOT_DEFAULT_COUNT = 150
@@ -58,3 +59,62 @@ def chart_points(candles: DataFrame) -> DataFrame:
         "open", "high", "low", "close",
         F.when(F.col("close") >= F.col("open"), "up").otherwise("down").alias("direction"),
     )
+
+
+def snapshot(requests: DataFrame, stored: DataFrame, intervals=("1s", "1m", "1h"),
+             default_count: int = SNAPSHOT_DEFAULT_COUNT) -> DataFrame:
+    """Answer history requests: per request, distinct symbol and interval, the
+    newest ``count`` stored windows in ascending order.
+
+    ``count`` null means the default; a count below 1 is rejected (no rows).
+    Symbols match exactly; an unknown symbol gets empty lists.  The stored
+    series are ranked once (top-N per series), then joined to the requests;
+    each request reads at most its own ``count`` rows per series.
+    """
+    n = F.coalesce(F.col("count"), F.lit(default_count))
+    req = (
+        requests.select("request_id", n.alias("_n"), F.explode("symbols").alias("symbol"))
+        .where((F.col("_n") >= 1) & F.col("symbol").isNotNull())
+        .distinct()
+        .withColumn("interval", F.explode(F.array(*[F.lit(i) for i in intervals])))
+    )
+    w = Window.partitionBy("symbol", "interval").orderBy(F.col("window_start").desc())
+    ranked = stored.select("symbol", "interval", "window_start", *CANDLE_FIELDS).withColumn(
+        "_rank", F.row_number().over(w))
+    cond = ((req["symbol"] == ranked["symbol"]) & (req["interval"] == ranked["interval"])
+            & (ranked["_rank"] <= req["_n"]))
+    j = req.join(bounded_broadcast(ranked), cond, "left").select(
+        req["request_id"], req["symbol"], req["interval"],
+        ranked["window_start"], *[ranked[c] for c in CANDLE_FIELDS])
+    candle = F.when(F.col("window_start").isNotNull(),
+                    F.struct("window_start", *CANDLE_FIELDS))
+    return j.groupBy("request_id", "symbol", "interval").agg(
+        F.sort_array(F.collect_list(candle)).alias("candles"))
+
+
+def lookup(views: DataFrame, stored: DataFrame) -> DataFrame:
+    """Exact-match crosshair lookups: the stored candle starting at each hover second."""
+    probes = views.select("view_id", "symbol", "interval",
+                          F.posexplode("hover_seconds").alias("_p", "hover_second"))
+    probes = probes.withColumn("pos", (F.col("_p") + 1).cast("int")).withColumn(
+        "window_start", F.col("hover_second") * F.lit(1000))
+    c = stored.select("symbol", "interval", "window_start", *CANDLE_FIELDS)
+    j = probes.join(c, ["symbol", "interval", "window_start"], "left")
+    return j.select("view_id", "pos", "hover_second",
+                    F.when(F.col("open").isNotNull(), F.col("window_start")).alias("window_start"),
+                    *CANDLE_FIELDS)
+
+
+def normalize_symbol(c):
+    """A typed list entry as a symbol: surrounding white space removed, upper case."""
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
+def watchlist_entries(lists: DataFrame) -> DataFrame:
+    """Distinct ``(watchlist_id, user_id, symbol)`` named by each list; null entries ignored."""
+    e = lists.select("watchlist_id", "user_id", F.explode("symbols").alias("_raw"))
+    return (
+        e.where(F.col("_raw").isNotNull())
+        .select("watchlist_id", "user_id", normalize_symbol(F.col("_raw")).alias("symbol"))
+        .distinct()
+    )
