@@ -37,7 +37,7 @@ def interval_ms_col(label_col: Column, labels=STANDARD_INTERVALS) -> Column:
     """Column expression mapping a label column to its length, null when unknown."""
     pairs = []
     for lab in labels:
-        pairs += [F.lit(lab), F.lit(interval_ms(lab))]
+        pairs += [F.lit(lab), F.lit(interval_ms(lab)).cast("bigint")]
     return F.try_element_at(F.create_map(*pairs), label_col)
 
 
