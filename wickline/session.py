@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,8 @@ REQUIRED_CONF = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session-level settings the jobs depend on (idempotent)."""
     for k, v in REQUIRED_CONF.items():
-        spark.conf.set(k, v)
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
     return spark
 
 
@@ -32,16 +34,22 @@ def build_session(master: str = "local[*]", app: str = "wickline", **conf) -> Sp
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Lineage is cut and streaming state is kept only there.  Raises when the
-    session names no such folder: a machine-local default would not survive
-    the loss of an executor.
+    Streaming state, landed replays and lineage cuts live there so that they
+    survive the loss of an executor.  On a cluster the setting is required.
+    A local session (tests, a laptop) without one gets a fresh folder of its
+    own, since there every task shares the one machine.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if d:
+        return d
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return d
+    d = tempfile.mkdtemp(prefix="wickline-ckpt-")
+    sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d
 
 
 def new_checkpoint_path(spark: SparkSession, name: str) -> str:
