@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from wickline.functions.intervals import STANDARD_INTERVALS, interval_ms_col
 from wickline.functions.joins import bounded_broadcast
+from wickline.session import cut_lineage
 
 SERIES = ["symbol", "interval"]
 BLOCK = 1024
@@ -61,65 +62,76 @@ def with_halo(df: DataFrame, rows: int, block: int = BLOCK) -> DataFrame:
     return own.unionByName(tail)
 
 
-_CARRY_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("interval", T.StringType()),
-    T.StructField("_blk", T.LongType()),
-    T.StructField("_anchor", T.DoubleType()),
-    T.StructField("_anchor_pos", T.LongType()),
-])
+def _carry_schema(outs):
+    fields = [T.StructField("symbol", T.StringType()), T.StructField("interval", T.StringType()),
+              T.StructField("_blk", T.LongType())]
+    for o in outs:
+        fields += [T.StructField(f"_anchor_{o}", T.DoubleType()), T.StructField(f"_pos_{o}", T.LongType())]
+    return T.StructType(fields)
 
 
-def _carry_fn(decay: float, start: int, block: int):
-    """Sequential state carry over one series' block summaries."""
+def _carry_fn(specs, block: int):
+    """Sequential state carry over one series' block summaries, for every recurrence."""
 
     def carry(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_blk")
-        out_anchor, out_pos = [], []
-        state = None
-        for blk, end, loc_end, seed in zip(pdf["_blk"], pdf["_end"], pdf["_loc_end"], pdf["_seed"]):
-            s = int(blk) * block + 1
-            if end < start or pd.isna(seed):
-                out_anchor.append(None)
-                out_pos.append(None)
-                continue
-            if s <= start:
-                anchor, pos = float(seed), start
-            else:
-                anchor, pos = state, s - 1
-            out_anchor.append(anchor)
-            out_pos.append(pos)
-            state = anchor * decay ** (int(end) - pos) + float(loc_end)
-        return pd.DataFrame({
-            "symbol": pdf["symbol"].values, "interval": pdf["interval"].values,
-            "_blk": pdf["_blk"].values, "_anchor": out_anchor,
-            "_anchor_pos": pd.array(out_pos, dtype="Int64"),
-        })
+        out = {"symbol": pdf["symbol"].values, "interval": pdf["interval"].values,
+               "_blk": pdf["_blk"].values}
+        blks = pdf["_blk"].to_numpy()
+        ends = pdf["_end"].to_numpy()
+        for o, decay, start in specs:
+            anchors, positions = [], []
+            state = None
+            for blk, end, loc_end, seed in zip(blks, ends, pdf[f"_locend_{o}"], pdf[f"_seed_{o}"]):
+                s = int(blk) * block + 1
+                if end < start or pd.isna(seed):
+                    anchors.append(None)
+                    positions.append(None)
+                    continue
+                if s <= start:
+                    anchor, pos = float(seed), start
+                else:
+                    anchor, pos = state, s - 1
+                anchors.append(anchor)
+                positions.append(pos)
+                state = anchor * decay ** (int(end) - pos) + float(loc_end)
+            out[f"_anchor_{o}"] = anchors
+            out[f"_pos_{o}"] = pd.array(positions, dtype="Int64")
+        return pd.DataFrame(out)
 
     return carry
 
 
-def linear_scan(rows: DataFrame, u: Column, decay: float, start: int, seeds: DataFrame,
-                out: str, block: int = BLOCK) -> DataFrame:
-    """Solve ``y_t = decay * y_(t-1) + u_t`` for ``t > start`` with ``y_start = seed``.
+def linear_scan(rows: DataFrame, specs, seeds: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Solve linear recurrences ``y_t = decay * y_(t-1) + u_t`` for ``t > start``
+    with ``y_start = seed``, several at once.
 
-    ``rows`` are indexed, halo-free rows; ``seeds`` has one ``_seed`` per
-    series (series without a seed get nulls).  Adds column ``out`` (null for
-    ``t < start``).
+    ``specs`` is a list of ``(out, u, decay, start)``; ``seeds`` has one
+    ``_seed_<out>`` column per recurrence and one row per series (series
+    without a seed get nulls).  ``rows`` are indexed, halo-free rows.  Adds
+    one column ``out`` per recurrence, null for ``t < start``.
     """
-    b = float(decay)
-    u_eff = F.when(F.col("_t") > F.lit(start), u).otherwise(F.lit(0.0))
     w = Window.partitionBy(*SERIES, "_blk").orderBy("_t").rowsBetween(Window.unboundedPreceding,
                                                                      Window.currentRow)
-    scaled = u_eff * F.pow(F.lit(b), -F.col("_tau").cast("double"))
-    x = rows.withColumn("_loc", F.pow(F.lit(b), F.col("_tau").cast("double")) * F.sum(scaled).over(w))
+    x = rows
+    for o, u, decay, start in specs:
+        b = float(decay)
+        u_eff = F.when(F.col("_t") > F.lit(start), u).otherwise(F.lit(0.0))
+        scaled = u_eff * F.pow(F.lit(b), -F.col("_tau").cast("double"))
+        x = x.withColumn(f"_loc_{o}", F.pow(F.lit(b), F.col("_tau").cast("double")) * F.sum(scaled).over(w))
     summary = x.groupBy(*SERIES, "_blk").agg(
-        F.max("_t").alias("_end"), F.max_by("_loc", "_t").alias("_loc_end"))
-    summary = summary.join(seeds.select(*SERIES, "_seed"), SERIES, "left")
-    anchors = summary.groupBy(*SERIES).applyInPandas(_carry_fn(b, start, block), _CARRY_SCHEMA)
+        F.max("_t").alias("_end"),
+        *[F.max_by(f"_loc_{o}", "_t").alias(f"_locend_{o}") for o, _, _, _ in specs])
+    summary = summary.join(seeds, SERIES, "left")
+    plain = [(o, float(d), int(s)) for o, _, d, s in specs]
+    anchors = summary.groupBy(*SERIES).applyInPandas(_carry_fn(plain, block),
+                                                     _carry_schema([o for o, _, _, _ in specs]))
     x = x.join(anchors, [*SERIES, "_blk"], "left")
-    y = F.col("_anchor") * F.pow(F.lit(b), (F.col("_t") - F.col("_anchor_pos")).cast("double")) + F.col("_loc")
-    return x.withColumn(out, F.when(F.col("_t") >= F.lit(start), y)).drop("_loc", "_anchor", "_anchor_pos")
+    for o, _, decay, start in specs:
+        y = (F.col(f"_anchor_{o}") * F.pow(F.lit(float(decay)), (F.col("_t") - F.col(f"_pos_{o}")).cast("double"))
+             + F.col(f"_loc_{o}"))
+        x = x.withColumn(o, F.when(F.col("_t") >= F.lit(start), y)).drop(f"_loc_{o}", f"_anchor_{o}", f"_pos_{o}")
+    return x
 
 
 def bollinger(candles: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
@@ -141,23 +153,22 @@ def bollinger(candles: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
     )
 
 
-def _ema(rows: DataFrame, value: str, n: int, out: str, seed_value: Column | None = None) -> DataFrame:
-    a = 2.0 / (n + 1)
-    first = rows.where(F.col("_t") == 1).select(
-        *SERIES, (seed_value if seed_value is not None else F.col(value)).alias("_seed"))
-    return linear_scan(rows, F.lit(a) * F.col(value), 1.0 - a, 1, first, out)
-
-
 def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """MACD: fast EMA minus slow EMA of close, its signal EMA and the histogram.
 
-    Each EMA uses weight ``2 / (n + 1)`` and is seeded with the first value.
+    Each EMA uses weight ``a = 2 / (n + 1)`` and is seeded with the first
+    value; the two close EMAs are solved in one scan, the signal in a second.
     """
-    x = index_series(candles.select(*SERIES, "window_start", "close"))
-    x = _ema(x, "close", fast, "ema_fast")
-    x = _ema(x, "close", slow, "ema_slow")
-    x = x.withColumn("macd", F.col("ema_fast") - F.col("ema_slow"))
-    x = _ema(x, "macd", signal, "signal")
+    x = cut_lineage(index_series(candles.select(*SERIES, "window_start", "close")))
+    af, aslow, ag = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
+    first = x.where(F.col("_t") == 1).select(
+        *SERIES, F.col("close").alias("_seed_ema_fast"), F.col("close").alias("_seed_ema_slow"))
+    x = linear_scan(x, [("ema_fast", F.lit(af) * F.col("close"), 1.0 - af, 1),
+                        ("ema_slow", F.lit(aslow) * F.col("close"), 1.0 - aslow, 1)], first)
+    x = cut_lineage(x.withColumn("macd", F.col("ema_fast") - F.col("ema_slow")))
+    # The first MACD value is fast_1 - slow_1 = 0, the signal's seed.
+    zero = first.select(*SERIES, F.lit(0.0).alias("_seed_signal"))
+    x = linear_scan(x, [("signal", F.lit(ag) * F.col("macd"), 1.0 - ag, 1)], zero)
     return x.select(*SERIES, "window_start", "close", "ema_fast", "ema_slow", "macd", "signal",
                     (F.col("macd") - F.col("signal")).alias("hist"))
 
@@ -174,16 +185,15 @@ def rsi(candles: DataFrame, n: int = 14) -> DataFrame:
     x = x.withColumn("_chg", F.col("close") - F.lag("close").over(w)).where(~F.col("_halo")).drop("_halo")
     x = (x.withColumn("_gain", F.greatest(F.col("_chg"), F.lit(0.0)))
          .withColumn("_loss", F.greatest(-F.col("_chg"), F.lit(0.0))))
+    x = cut_lineage(x)
     m = n + 1
-    seed_rows = x.where((F.col("_t") >= 2) & (F.col("_t") <= m)).groupBy(*SERIES).agg(
-        (F.sum("_gain") / F.lit(n)).alias("_g"), (F.sum("_loss") / F.lit(n)).alias("_l"),
+    seeds = x.where((F.col("_t") >= 2) & (F.col("_t") <= m)).groupBy(*SERIES).agg(
+        (F.sum("_gain") / F.lit(n)).alias("_seed__G"), (F.sum("_loss") / F.lit(n)).alias("_seed__L"),
         F.count(F.lit(1)).alias("_c"))
-    seed_rows = seed_rows.where(F.col("_c") == n)
+    seeds = seeds.where(F.col("_c") == n).drop("_c")
     decay = (n - 1) / n
-    x = linear_scan(x, F.col("_gain") / F.lit(n), decay, m,
-                    seed_rows.select(*SERIES, F.col("_g").alias("_seed")), "_G")
-    x = linear_scan(x, F.col("_loss") / F.lit(n), decay, m,
-                    seed_rows.select(*SERIES, F.col("_l").alias("_seed")), "_L")
+    x = linear_scan(x, [("_G", F.col("_gain") / F.lit(n), decay, m),
+                        ("_L", F.col("_loss") / F.lit(n), decay, m)], seeds)
     tot = F.col("_G") + F.col("_L")
     r = F.when(tot == 0, F.lit(50.0)).otherwise(F.lit(100.0) * F.col("_G") / tot)
     return x.select(*SERIES, "window_start", "close", F.when(F.col("_G").isNotNull(), r).alias("rsi"))

@@ -55,3 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_checkpoint_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one job run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it.
+
+    Used where several downstream passes read one expensive intermediate: the
+    passes read the checkpoint files instead of recomputing the plan, and a
+    lost executor costs a re-read, not a recomputation from the raw log.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
