@@ -61,15 +61,20 @@ def chart_points(candles: DataFrame) -> DataFrame:
     )
 
 
-def snapshot(requests: DataFrame, stored: DataFrame, intervals=("1s", "1m", "1h"),
+def snapshot(requests: DataFrame, samples: DataFrame, intervals=("1s", "1m", "1h"),
              default_count: int = SNAPSHOT_DEFAULT_COUNT) -> DataFrame:
-    """Answer history requests: per request, distinct symbol and interval, the
-    newest ``count`` stored windows in ascending order.
+    """Answer history requests from the field store.
 
+    Per request, each distinct requested symbol (exact match) and each
+    interval get the newest ``count`` samples of every field series, aligned
+    on window_start in ascending order; a field without a sample at a
+    window is null, so ragged fields can give more than ``count`` windows.
     ``count`` null means the default; a count below 1 is rejected (no rows).
-    Symbols match exactly; an unknown symbol gets empty lists.  The stored
-    series are ranked once (top-N per series), then joined to the requests;
-    each request reads at most its own ``count`` rows per series.
+    An unknown symbol gets an empty list.
+
+    The samples are ranked once per field series; each request then joins at
+    most its own ``count`` samples per series.  The ranked store is bounded
+    by retention and broadcast when its measured size allows.
     """
     n = F.coalesce(F.col("count"), F.lit(default_count))
     req = (
@@ -78,17 +83,18 @@ def snapshot(requests: DataFrame, stored: DataFrame, intervals=("1s", "1m", "1h"
         .distinct()
         .withColumn("interval", F.explode(F.array(*[F.lit(i) for i in intervals])))
     )
-    w = Window.partitionBy("symbol", "interval").orderBy(F.col("window_start").desc())
-    ranked = stored.select("symbol", "interval", "window_start", *CANDLE_FIELDS).withColumn(
+    w = Window.partitionBy("symbol", "interval", "field").orderBy(F.col("window_start").desc())
+    ranked = samples.select("symbol", "interval", "field", "window_start", "value").withColumn(
         "_rank", F.row_number().over(w))
     cond = ((req["symbol"] == ranked["symbol"]) & (req["interval"] == ranked["interval"])
             & (ranked["_rank"] <= req["_n"]))
     j = req.join(bounded_broadcast(ranked), cond, "left").select(
         req["request_id"], req["symbol"], req["interval"],
-        ranked["window_start"], *[ranked[c] for c in CANDLE_FIELDS])
-    candle = F.when(F.col("window_start").isNotNull(),
-                    F.struct("window_start", *CANDLE_FIELDS))
-    return j.groupBy("request_id", "symbol", "interval").agg(
+        ranked["field"], ranked["window_start"], ranked["value"])
+    per_window = j.groupBy("request_id", "symbol", "interval", "window_start").agg(
+        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in CANDLE_FIELDS])
+    candle = F.when(F.col("window_start").isNotNull(), F.struct("window_start", *CANDLE_FIELDS))
+    return per_window.groupBy("request_id", "symbol", "interval").agg(
         F.sort_array(F.collect_list(candle)).alias("candles"))
 
 

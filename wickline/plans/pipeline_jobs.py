@@ -16,10 +16,8 @@ def trades_to_snapshot(spark: SparkSession, base: str) -> DataFrame:
     into the field store with retention, and answer every snapshot request.
 
     The replayed candles are unique per window, so the store's first-write
-    rule keeps each of them; retention and the snapshot read the store's
-    field series aligned back into candles.
+    rule keeps each of them; the snapshot reads the store's field series.
     """
     candles = replay_candles(spark, base)
     samples = S.to_field_series(S.apply_retention(candles))
-    stored = V.align_fields(samples)
-    return V.snapshot(table(spark, base, "snapshot_requests"), stored)
+    return V.snapshot(table(spark, base, "snapshot_requests"), samples)
