@@ -48,29 +48,85 @@ def _with_parsed(df: DataFrame, text: Column, wire: str) -> DataFrame:
     )
 
 
+_VIEWS = {"t": J.vtype, "s": J.as_string, "d": J.as_double, "l": J.as_bigint}
+
+
+def _with_facts(df: DataFrame, members: dict) -> DataFrame:
+    """Add ``_f``: for each member the views it needs, computed once per row.
+
+    ``members`` maps a member name to view codes: ``t`` type name, ``s``
+    text, ``d`` double, ``l`` bigint.  A second one-element generator, for
+    the same reason as the parse: checks that read a view several times must
+    not repeat the variant work.
+    """
+    facts = []
+    for name, views in members.items():
+        m = F.col(f"_m.`{name}`")
+        facts += [_VIEWS[v](m).alias(f"{name}_{v}") for v in views]
+    return df.withColumn("_f", F.explode(F.array(F.struct(*facts))))
+
+
+def _fact(name: str, kind: str) -> Column:
+    return F.col(f"_f.{name}_{kind}")
+
+
+_INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def _is_num_type(t: Column) -> Column:
+    return t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+
+
+def _finite(x: Column) -> Column:
+    return F.coalesce(J.is_finite(x), F.lit(False))
+
+
+def _is_str(name: str) -> Column:
+    return F.coalesce(_fact(name, "t") == F.lit("STRING"), F.lit(False))
+
+
+def _is_int(name: str) -> Column:
+    return F.coalesce(_fact(name, "t").isin(*_INT_TYPES), F.lit(False))
+
+
+def _present(name: str) -> Column:
+    t = _fact(name, "t")
+    return t.isNotNull() & (t != F.lit("VOID"))
+
+
+def _number_or_numeric_string(name: str) -> Column:
+    t, txt, d = _fact(name, "t"), _fact(name, "s"), _fact(name, "d")
+    numeric_text = (t == F.lit("STRING")) & F.coalesce(txt.rlike(J.DECIMAL_STRING), F.lit(False))
+    return F.coalesce(_is_num_type(t) | numeric_text, F.lit(False)) & _finite(d)
+
+
+def _integer_or_digits(name: str) -> Column:
+    t, txt, n = _fact(name, "t"), _fact(name, "s"), _fact(name, "l")
+    digits = (t == F.lit("STRING")) & F.coalesce(txt.rlike(J.DIGIT_STRING), F.lit(False))
+    return F.coalesce(t.isin(*_INT_TYPES) | digits, F.lit(False)) & n.isNotNull()
+
+
 def parse_trades(log: DataFrame) -> DataFrame:
     """Add ``reason`` (null when valid) and typed trade columns to log records.
 
     Expects ``topic, partition, offset, timestamp, value`` (binary or string).
     """
-    df = _with_parsed(log, F.col("value").cast("string"), TRADE_WIRE)
-    s, p, q, e = (F.col(f"_m.{c}") for c in ("s", "p", "q", "E"))
+    df = _with_facts(_with_parsed(log, F.col("value").cast("string"), TRADE_WIRE),
+                     {"s": "ts", "p": "tsd", "q": "tsd", "E": "tsl"})
     ok_json = J.is_json_object_text(F.col("_text"), F.col(f"_m.{J.CORRUPT}"))
     reason = (
         F.when(~ok_json, "not_json")
-        .when(J.is_absent_or_null(s) | J.is_absent_or_null(p) | J.is_absent_or_null(q)
-              | J.is_absent_or_null(e), "missing_field")
-        .when(~J.is_string(s), "bad_symbol")
-        .when(~(J.is_finite_number_or_numeric_string(p) & J.is_finite_number_or_numeric_string(q)),
-              "bad_number")
-        .when(~J.is_integer_or_digit_string(e), "bad_time")
+        .when(~(_present("s") & _present("p") & _present("q") & _present("E")), "missing_field")
+        .when(~_is_str("s"), "bad_symbol")
+        .when(~(_number_or_numeric_string("p") & _number_or_numeric_string("q")), "bad_number")
+        .when(~_integer_or_digits("E"), "bad_time")
     )
     return (
         df.withColumn("reason", reason)
-        .withColumn("symbol", J.as_string(s))
-        .withColumn("price", J.as_double(p))
-        .withColumn("size", J.as_double(q))
-        .withColumn("event_ts", J.as_bigint(e))
+        .withColumn("symbol", _fact("s", "s"))
+        .withColumn("price", _fact("p", "d"))
+        .withColumn("size", _fact("q", "d"))
+        .withColumn("event_ts", _fact("E", "l"))
     )
 
 
@@ -145,29 +201,29 @@ def parse_candles(log: DataFrame) -> DataFrame:
     interval, window_start and the five numbers; ``end_present``/``end_typed``
     cover window_end.  Consumers combine them as their contract requires.
     """
-    df = _with_parsed(log, F.col("value").cast("string"), CANDLE_WIRE)
-    m = {c: F.col(f"_m.`{c}`") for c in CANDLE_MEMBERS}
+    df = _with_facts(_with_parsed(log, F.col("value").cast("string"), CANDLE_WIRE),
+                     {"symbol": "ts", "interval": "ts", "window_start": "tl", "window_end": "tl",
+                      **{c: "td" for c in CANDLE_FIELDS}})
     core = ["symbol", "interval", "window_start", *CANDLE_FIELDS]
     core_present = None
     for c in core:
-        x = ~J.is_absent_or_null(m[c])
-        core_present = x if core_present is None else core_present & x
-    core_typed = J.is_string(m["symbol"]) & J.is_string(m["interval"]) & J.is_integer(m["window_start"])
+        core_present = _present(c) if core_present is None else core_present & _present(c)
+    core_typed = _is_str("symbol") & _is_str("interval") & _is_int("window_start")
     for c in CANDLE_FIELDS:
-        core_typed = core_typed & J.is_finite_number(m[c])
+        core_typed = core_typed & F.coalesce(_is_num_type(_fact(c, "t")), F.lit(False)) & _finite(_fact(c, "d"))
     df = (
         df.withColumn("ok_json", J.is_json_object_text(F.col("_text"), F.col(f"_m.{J.CORRUPT}")))
         .withColumn("core_present", core_present)
         .withColumn("core_typed", core_typed)
-        .withColumn("end_present", ~J.is_absent_or_null(m["window_end"]))
-        .withColumn("end_typed", J.is_integer(m["window_end"]))
-        .withColumn("symbol", J.as_string(m["symbol"]))
-        .withColumn("interval", J.as_string(m["interval"]))
-        .withColumn("window_start", J.as_bigint(m["window_start"]))
-        .withColumn("window_end", J.as_bigint(m["window_end"]))
+        .withColumn("end_present", _present("window_end"))
+        .withColumn("end_typed", _is_int("window_end"))
+        .withColumn("symbol", _fact("symbol", "s"))
+        .withColumn("interval", _fact("interval", "s"))
+        .withColumn("window_start", _fact("window_start", "l"))
+        .withColumn("window_end", _fact("window_end", "l"))
     )
     for c in CANDLE_FIELDS:
-        df = df.withColumn(c, J.as_double(m[c]))
+        df = df.withColumn(c, _fact(c, "d"))
     return df
 
 

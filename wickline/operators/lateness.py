@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from typing import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions import ordering as O
@@ -35,52 +35,68 @@ from wickline.functions.intervals import STANDARD_INTERVALS, interval_ms
 from wickline.functions.joins import bounded_broadcast
 
 
-def _first_arrival_per_threshold(trades: DataFrame, length_ms: int, delay_ms: int) -> DataFrame:
-    """``k -> A_k`` for every window index a trade may ask about."""
-    L = F.lit(length_ms)
+def _interval_specs(intervals: Iterable[str]) -> Column:
+    return F.array(*[F.struct(F.lit(lab).alias("interval"), F.lit(interval_ms(lab)).cast("bigint").alias("len"))
+                     for lab in intervals])
+
+
+def thresholds(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
+               delay_ms: int = 100) -> DataFrame:
+    """``(interval, k) -> first_reaching``: the earliest arrival whose event time
+    reaches ``k * L + delay``, for every window index a trade may ask about.
+
+    One aggregation pass serves all intervals: each trade contributes its
+    threshold index ``u`` (with its arrival key) and the index ``w + 1`` it
+    will ask about (without a key).  Also carries ``max_event_ts``, the
+    largest event time of the log, for the final watermark.
+    """
     key = O.packed_key(F.col("timestamp"), F.col("offset"))
+    x = trades.select("topic", "partition", "event_ts", key.alias("_key"),
+                      F.explode(_interval_specs(intervals)).alias("_iv"))
+    L = F.col("_iv.len")
     u = F.floor((F.col("event_ts") - F.lit(delay_ms)) / L).cast("bigint")
-    per_topic = (
-        trades.select(u.alias("k"), "topic", "partition", key.alias("_key"))
-        .groupBy("k", "topic", "partition").agg(F.min("_key").alias("_key"))
-    )
-    per_k = per_topic.groupBy("k").agg(
-        F.min(O.arrival_struct(F.col("_key"), F.col("topic"), F.col("partition"))).alias("first")
+    asked = F.floor(F.col("event_ts") / L).cast("bigint") + 1
+    points = F.array(
+        F.struct(u.alias("k"), F.col("_key").alias("key")),
+        F.struct(asked.alias("k"), F.lit(None).cast(O.KEY_TYPE).alias("key")),
     )
-    # Window indices trades will look up: w + 1 for each trade's window w.
-    asked = trades.select((F.floor(F.col("event_ts") / L).cast("bigint") + 1).alias("k")).distinct()
-    keys = per_k.unionByName(asked.withColumn("first", F.lit(None).cast(per_k.schema["first"].dataType)))
-    keys = keys.groupBy("k").agg(F.min("first").alias("first"))
-    # Suffix minimum over k.  One row per window index: small, bounded by the
-    # time span of the log divided by the interval.
-    w = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return keys.select("k", F.min("first").over(w).alias("first_reaching"))
+    x = x.select(F.col("_iv.interval").alias("interval"), "topic", "partition", "event_ts",
+                 F.inline(points))
+    per_topic = x.groupBy("interval", "k", "topic", "partition").agg(
+        F.min("key").alias("_key"), F.max("event_ts").alias("_maxe"))
+    first = F.when(F.col("_key").isNotNull(),
+                   O.arrival_struct(F.col("_key"), F.col("topic"), F.col("partition")))
+    per_k = per_topic.groupBy("interval", "k").agg(F.min(first).alias("first"),
+                                                   F.max("_maxe").alias("max_event_ts"))
+    # Suffix minimum over k, per interval: one row per window index, a table
+    # bounded by the log's time span divided by the interval.
+    w = Window.partitionBy("interval").orderBy(F.col("k").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return per_k.select("interval", "k", F.min("first").over(w).alias("first_reaching"), "max_event_ts")
 
 
 def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
-              delay_ms: int = 100) -> DataFrame:
+              delay_ms: int = 100, thr: DataFrame | None = None) -> DataFrame:
     """One row per trade and interval with ``window_start``, ``window_end`` and ``late``.
 
     ``trades`` are decoded, de-duplicated trades (``topic, partition, offset,
-    timestamp, symbol, price, size, event_ts``).
+    timestamp, symbol, price, size, event_ts``).  ``thr`` may pass in the
+    (already measured) thresholds table.
     """
-    out = None
+    thr = bounded_broadcast(thresholds(trades, intervals, delay_ms)) if thr is None else thr
     me = O.arrival_struct_of(F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition"))
-    for lab in intervals:
-        L = interval_ms(lab)
-        firsts = bounded_broadcast(_first_arrival_per_threshold(trades, L, delay_ms))
-        t = (
-            trades.withColumn("interval", F.lit(lab))
-            .withColumn("length_ms", F.lit(L))
-            .withColumn("window_start", F.col("event_ts") - F.pmod(F.col("event_ts"), F.lit(L)))
-            .withColumn("window_end", F.col("window_start") + F.lit(L))
-            .withColumn("k", F.floor(F.col("event_ts") / F.lit(L)).cast("bigint") + 1)
-        )
-        t = t.join(firsts, "k", "left")
-        t = t.withColumn("late", F.coalesce(F.col("first_reaching") < me, F.lit(False)))
-        t = t.drop("k")
-        out = t if out is None else out.unionByName(t)
-    return out
+    t = (
+        trades.withColumn("_iv", F.explode(_interval_specs(intervals)))
+        .withColumn("interval", F.col("_iv.interval"))
+        .withColumn("length_ms", F.col("_iv.len"))
+        .drop("_iv")
+        .withColumn("window_start", F.col("event_ts") - F.pmod(F.col("event_ts"), F.col("length_ms")))
+        .withColumn("window_end", F.col("window_start") + F.col("length_ms"))
+        .withColumn("k", F.floor(F.col("event_ts") / F.col("length_ms")).cast("bigint") + 1)
+    )
+    t = t.join(thr.select("interval", "k", "first_reaching"), ["interval", "k"], "left")
+    return (t.withColumn("late", F.coalesce(F.col("first_reaching") < me, F.lit(False)))
+            .drop("k", "first_reaching"))
 
 
 def watermark_before(trades: DataFrame, delay_ms: int = 100) -> DataFrame:
