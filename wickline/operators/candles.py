@@ -154,7 +154,11 @@ def closed_only(candles: DataFrame, delay_ms: int = 100) -> DataFrame:
     trades are not scanned a second time.  The column is dropped.
     """
     wm = candles.agg(F.max("max_event_ts")).scalar() - F.lit(delay_ms)
-    return candles.where(F.col("window_end") <= wm).drop("max_event_ts")
+    # The test reads the candle's own max_event_ts (never null), which keeps
+    # it above the aggregate: pushed below, the main plan would no longer
+    # share the subquery's shuffles and the trades would be decoded twice.
+    end = F.when(F.col("max_event_ts").isNotNull(), F.col("window_end"))
+    return candles.where(end <= wm).drop("max_event_ts")
 
 
 def rollup(candles: DataFrame, target: str, source_length_ms: int | None = None) -> DataFrame:
