@@ -51,6 +51,11 @@ def align_fields(samples: DataFrame, series=("symbol", "interval")) -> DataFrame
     )
 
 
+def filter_candles(candles: DataFrame, symbol: str, intervals=("1s", "1m", "1h")) -> DataFrame:
+    """The candles a chart shows: one symbol (exact match) at the chosen intervals."""
+    return candles.where((F.col("symbol") == F.lit(symbol)) & F.col("interval").isin(*intervals))
+
+
 def chart_points(candles: DataFrame) -> DataFrame:
     """Chart points: whole-second time, OHLC and an up/down direction (up when close >= open)."""
     return candles.select(

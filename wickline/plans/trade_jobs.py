@@ -98,3 +98,21 @@ def replay_candles(spark: SparkSession, base: str, delay_ms: int = 100) -> DataF
     wm = thr.agg(F.max("max_event_ts")).scalar() - F.lit(delay_ms)
     on_time = marked.where(~F.col("late"))
     return C.replay_aggregate(on_time).where(F.col("window_end") <= wm)
+
+
+def publish_replay(spark: SparkSession, base: str, out: str, delay_ms: int = 100) -> None:
+    """Run the replay as a batch job: closed candles published once per
+    window as nine-member JSON to ``candles.<interval>`` (keyed by symbol)
+    under ``out/log``, rejected trade messages set aside under
+    ``out/quarantine``.  Both folders are replaced whole, so a re-run after a
+    failure neither loses nor repeats a candle.
+    """
+    import os
+
+    from wickline.sources.sinks import write_log, write_quarantine
+    from wickline.streaming.candle_stream import as_candle_messages
+
+    log = log_table(spark, base, "trade_log")
+    write_quarantine(D.trade_rejects(log), os.path.join(out, "quarantine"), mode="overwrite")
+    write_log(as_candle_messages(replay_candles(spark, base, delay_ms)), os.path.join(out, "log"),
+              mode="overwrite")

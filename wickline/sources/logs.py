@@ -65,6 +65,11 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, pattern: str,
     return r.load()
 
 
+def tail_candles(spark: SparkSession, bootstrap: str) -> DataFrame:
+    """Follow new candle messages of every interval from the latest offset."""
+    return read_kafka_stream(spark, bootstrap, r"candles\..*", starting="latest")
+
+
 def topic_prefix_filter(prefix: str) -> Column:
     """Exact, case-sensitive topic prefix; pushed to the scan as StartsWith."""
     return F.col("topic").startswith(prefix)
