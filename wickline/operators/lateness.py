@@ -82,6 +82,12 @@ def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
     ``trades`` are decoded, de-duplicated trades (``topic, partition, offset,
     timestamp, symbol, price, size, event_ts``).  ``thr`` may pass in the
     (already measured) thresholds table.
+
+    One lookup serves all intervals, so the trades are decoded once.  The
+    table is bounded by the log's span (per day: 86,400 + 1,440 + 24 rows) and
+    broadcast after its size is measured; over a span too long for that the
+    join is a shuffle join, where adaptive execution splits the few hot
+    hour keys of the 1h interval.
     """
     thr = bounded_broadcast(thresholds(trades, intervals, delay_ms)) if thr is None else thr
     me = O.arrival_struct_of(F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition"))
