@@ -106,21 +106,31 @@ def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
 
 
 def watermark_before(trades: DataFrame, delay_ms: int = 100) -> DataFrame:
-    """For late trades, the watermark they met: ``max(E of earlier arrivals) - delay``.
+    """Every trade with ``watermark``: ``max(E of earlier arrivals) - delay``.
 
-    Needed only for reporting the late rows; computed as the largest event
-    time among earlier arrivals by a block decomposition of arrival time:
-    one-second blocks of broker time give per-block maxima (small, prefix
-    scanned), and a window inside each block finishes the running maximum.
+    A running maximum in arrival order, decomposed by broker time so no task
+    holds more than one millisecond of arrivals:
+
+    1. per millisecond block, the largest event time (one row per busy ms);
+    2. per second, a prefix over earlier seconds (one row per second), and
+       inside each second a prefix over its earlier milliseconds (at most
+       1,000 rows per window);
+    3. inside each millisecond, a window over the arrivals themselves.
     """
-    blk = F.floor(O.ts_micros(F.col("timestamp")) / F.lit(1_000_000)).cast("bigint")
-    t = trades.withColumn("_blk", blk)
-    block_max = t.groupBy("_blk").agg(F.max("event_ts").alias("_bmax"))
-    wprev = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select("_blk", F.max("_bmax").over(wprev).alias("_before_block"))
-    prefix = bounded_broadcast(prefix)
+    us = O.ts_micros(F.col("timestamp"))
+    t = (trades.withColumn("_ms", F.floor(us / F.lit(1_000)).cast("bigint"))
+         .withColumn("_sec", F.floor(us / F.lit(1_000_000)).cast("bigint")))
+    per_ms = t.groupBy("_sec", "_ms").agg(F.max("event_ts").alias("_mmax"))
+    per_sec = per_ms.groupBy("_sec").agg(F.max("_mmax").alias("_smax"))
+    before_sec = per_sec.select(
+        "_sec", F.max("_smax").over(Window.orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_sec"))
+    in_sec = Window.partitionBy("_sec").orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
+    before_ms = (per_ms.select("_sec", "_ms", F.max("_mmax").over(in_sec).alias("_before_ms_in_sec"))
+                 .join(bounded_broadcast(before_sec), "_sec", "left")
+                 .select("_ms", F.greatest("_before_sec", "_before_ms_in_sec").alias("_before_ms")))
     order = [F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition")]
-    win = Window.partitionBy("_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    t = t.join(prefix, "_blk", "left").withColumn("_in_block", F.max("event_ts").over(win))
-    m = F.greatest(F.col("_before_block"), F.col("_in_block"))
-    return t.withColumn("watermark", m - F.lit(delay_ms)).drop("_blk", "_before_block", "_in_block")
+    in_ms = Window.partitionBy("_ms").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    t = t.join(before_ms, "_ms", "left").withColumn("_in_ms", F.max("event_ts").over(in_ms))
+    m = F.greatest(F.col("_before_ms"), F.col("_in_ms"))
+    return t.withColumn("watermark", m - F.lit(delay_ms)).drop("_ms", "_sec", "_before_ms", "_in_ms")
