@@ -216,3 +216,10 @@ def test_chart_points_direction(spark):
                               "symbol string, interval string, window_start bigint, open double, high double, low double, close double")
     got = [(r.time, r.direction) for r in V.chart_points(c).orderBy("time").collect()]
     assert got == [(60, "up"), (120, "down")]
+
+
+def test_chart_filter_keeps_one_symbol_at_chosen_intervals(spark):
+    c = spark.createDataFrame([("A", "1m"), ("A", "5m"), ("a", "1m"), ("B", "1h"), ("A", "1h")],
+                              "symbol string, interval string")
+    got = sorted(tuple(r) for r in V.filter_candles(c, "A").collect())
+    assert got == [("A", "1h"), ("A", "1m")]

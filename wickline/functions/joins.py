@@ -25,7 +25,3 @@ def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     n = small.limit(limit + 1).count()
     return F.broadcast(small) if n <= limit else small
 
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    return big.join(bounded_broadcast(small, limit), on, how)

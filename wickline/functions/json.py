@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 
-# JSON integer tokens land in one of these variant types.
-_INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
 # A decimal number written as a string: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
 DECIMAL_STRING = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -31,24 +28,11 @@ def vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_absent_or_null(v: Column) -> Column:
-    """Member missing (SQL null) or a JSON null."""
-    return v.isNull() | F.is_variant_null(v)
-
 
 def is_string(v: Column) -> Column:
     return F.coalesce(vtype(v) == F.lit("STRING"), F.lit(False))
 
 
-def is_integer(v: Column) -> Column:
-    """A JSON integer token that fits a bigint."""
-    return F.coalesce(vtype(v).isin(*_INT_TYPES), F.lit(False))
-
-
-def is_number(v: Column) -> Column:
-    """A JSON number token (integer, decimal or double)."""
-    t = vtype(v)
-    return F.coalesce(t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit(False))
 
 
 def as_double(v: Column) -> Column:
@@ -67,24 +51,6 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def is_finite_number(v: Column) -> Column:
-    """A JSON number token whose value is finite (NaN and infinities fail)."""
-    return is_number(v) & F.coalesce(is_finite(as_double(v)), F.lit(False))
-
-
-def is_finite_number_or_numeric_string(v: Column) -> Column:
-    """A finite JSON number, or a string holding a finite decimal number."""
-    s = as_string(v)
-    numeric_string = is_string(v) & F.coalesce(s.rlike(DECIMAL_STRING), F.lit(False))
-    return (is_number(v) | numeric_string) & F.coalesce(is_finite(as_double(v)), F.lit(False))
-
-
-def is_integer_or_digit_string(v: Column) -> Column:
-    """A JSON integer, or a string of digits, that fits a bigint."""
-    s = as_string(v)
-    digits = is_string(v) & F.coalesce(s.rlike(DIGIT_STRING), F.lit(False))
-    return (is_integer(v) | digits) & as_bigint(v).isNotNull()
-
 
 def is_json_object_text(text: Column, parsed_corrupt: Column) -> Column:
     """Text parsed cleanly as one JSON object, surrounding white space allowed.

@@ -161,7 +161,7 @@ def closed_only(candles: DataFrame, delay_ms: int = 100) -> DataFrame:
     return candles.where(end <= wm).drop("max_event_ts")
 
 
-def rollup(candles: DataFrame, target: str, source_length_ms: int | None = None) -> DataFrame:
+def rollup(candles: DataFrame, target: str) -> DataFrame:
     """Resample stored candles into a coarser interval without the trades.
 
     Input candles carry no arrival positions, so open and close follow

@@ -67,8 +67,3 @@ def keep_subscribed(df: DataFrame, symbol_col: str, instruments: DataFrame) -> D
     return (df.withColumn("_sym", F.lower(F.col(symbol_col)))
             .join(subs, "_sym", "left_semi").drop("_sym"))
 
-
-def as_log_records(routed: DataFrame) -> DataFrame:
-    """Kafka-shaped records ready for a log sink: ``topic, key, value`` as bytes."""
-    return routed.select("topic", F.col("symbol").cast("binary").alias("key"),
-                         F.col("payload").cast("binary").alias("value"))

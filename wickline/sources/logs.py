@@ -93,6 +93,3 @@ def distinct_records(df: DataFrame) -> DataFrame:
         raise ValueError(f"record id columns missing: {missing}")
     return df.distinct()
 
-
-def value_text(col: str = "value") -> Column:
-    return F.col(col).cast("string")
