@@ -96,18 +96,26 @@ def merge_partials(parts: DataFrame, group=GROUP) -> DataFrame:
     latest last arrival, max of highs, min of lows, sum of volumes.
 
     Associative but not commutative in open/close, which the positions
-    resolve; an empty side is the identity.
+    resolve; an empty side is the identity.  The positions are compared over
+    the short list of partials of each candle (one per topic partition, or
+    per finer window when resampling), which keeps the aggregate hash-based
+    (``ObjectHashAggregate``) instead of sorting every partial.
     """
-    return parts.groupBy(*group, "length_ms").agg(
-        F.min_by("open", "first_pos").alias("open"),
+    first = F.struct(F.col("first_pos").alias("pos"), F.col("open").alias("price"))
+    last = F.struct(F.col("last_pos").alias("pos"), F.col("close").alias("price"))
+    g = parts.groupBy(*group, "length_ms").agg(
+        F.array_min(F.collect_list(first)).alias("_first"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "last_pos").alias("close"),
+        F.array_max(F.collect_list(last)).alias("_last"),
         F.sum("volume").alias("volume"),
-        F.min("first_pos").alias("first_pos"),
-        F.max("last_pos").alias("last_pos"),
         F.max("max_event_ts").alias("max_event_ts"),
     )
+    return g.select(
+        *group, "length_ms",
+        F.col("_first.price").alias("open"), "high", "low", F.col("_last.price").alias("close"), "volume",
+        F.col("_first.pos").alias("first_pos"), F.col("_last.pos").alias("last_pos"), "max_event_ts",
+    )
 
 
 def ohlcv(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
