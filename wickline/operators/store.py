@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions import ordering as O
 from wickline.functions.intervals import RETENTION_INTERVALS, STANDARD_INTERVALS, interval_ms_col
 from wickline.functions.joins import bounded_broadcast
 from wickline.operators.decode import CANDLE_FIELDS, CANDLE_MEMBERS
@@ -44,26 +43,18 @@ def publication_order() -> Column:
 def _resolve(candles: DataFrame, keys, first: bool, keep=()) -> DataFrame:
     """One row per ``keys``: the members of the first or last published record.
 
-    Step 1 picks, per key and topic partition, the extreme record by a packed
-    ``(timestamp, offset)`` decimal (hash aggregate, fixed-size state however
-    often a candle is republished).  Step 2 compares the full publication
-    order ``(timestamp, topic, offset, partition)`` over the one entry per
-    topic partition.  ``keep`` may add ``timestamp``, ``topic`` and
-    ``partition`` of the chosen record.
+    A single aggregate picks the record by full publication order
+    ``(timestamp, topic, offset, partition)``.  Candle keys are nearly unique,
+    so a pre-aggregation would not reduce anything; the struct order makes
+    this a sort-based aggregate, which streams each key with constant state
+    however often a candle is republished.  ``keep`` may add columns of the
+    chosen record (``timestamp``, ``topic``, ``partition``).
     """
-    members = [c for c in CANDLE_MEMBERS if c not in keys]
-    order = O.packed_key(F.col("timestamp"), F.col("offset"))
-    pick, extreme = (F.min_by, F.min) if first else (F.max_by, F.max)
-    per_part = candles.groupBy(*keys, "topic", "partition").agg(
-        extreme(order).alias("_k"), *[pick(c, order).alias(c) for c in members])
-    pos = O.arrival_struct(F.col("_k"), F.col("topic"), F.col("partition"))
-    entry = F.struct(pos.alias("pos"), *[F.col(c) for c in members])
-    best = (F.array_min if first else F.array_max)(F.collect_list(entry))
-    out = per_part.groupBy(*keys).agg(best.alias("_e"))
-    extra = {"timestamp": F.timestamp_micros(F.col("_e.pos.ts")), "topic": F.col("_e.pos.topic"),
-             "partition": F.col("_e.pos.partition")}
-    return out.select(*keys, *[F.col(f"_e.{c}").alias(c) for c in members],
-                      F.col("_e.pos.offset").alias("offset"), *[extra[c].alias(c) for c in keep])
+    members = [c for c in CANDLE_MEMBERS if c not in keys] + ["offset", *keep]
+    payload = F.struct(*[F.col(c) for c in members])
+    pick = F.min_by if first else F.max_by
+    rec = pick(payload, publication_order()).alias("_rec")
+    return candles.groupBy(*keys).agg(rec).select(*keys, *[F.col(f"_rec.{c}").alias(c) for c in members])
 
 
 def keep_first_write(candles: DataFrame, keys=KEY, keep=()) -> DataFrame:
