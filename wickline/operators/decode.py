@@ -199,7 +199,7 @@ def parse_candles(log: DataFrame) -> DataFrame:
 
     Flags: ``ok_json``; ``core_present``/``core_typed`` cover symbol,
     interval, window_start and the five numbers; ``end_present``/``end_typed``
-    cover window_end.  Consumers combine them as their contract requires.
+    cover window_end.  Consumers combine them as their rules require.
     """
     df = _with_facts(_with_parsed(log, F.col("value").cast("string"), CANDLE_WIRE),
                      {"symbol": "ts", "interval": "ts", "window_start": "tl", "window_end": "tl",
