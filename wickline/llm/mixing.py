@@ -121,7 +121,7 @@ def take_words(sized: DataFrame, sums: DataFrame, targets: DataFrame, id: str, s
     random order.  A source's ``taken`` words add up to its quota; only the
     document at which the quota ends is taken in part.
     """
-    earlier = Window.partitionBy("_s").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(source).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sums.select(F.col(source).alias("_s"), F.col("_range").alias("_r"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_before"))
     ranges = ranges.join(targets.withColumnRenamed(source, "_t"), F.col("_s").eqNullSafe(F.col("_t"))).drop("_t")
     inside = Window.partitionBy(source, "_range").orderBy("_place", id, "size").rowsBetween(Window.unboundedPreceding, -1)
