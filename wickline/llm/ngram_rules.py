@@ -1,12 +1,12 @@
 """Quality rules: base statistics of a text and a likelihood ratio of its n-grams.
 
-A text is cut into tokens, each a run of letters or a run of other characters
-without white space.  Single tokens and pairs of neighbours are hashed into a
-fixed number of buckets.  The share of each bucket in a trusted target corpus
-and in the whole raw corpus gives a log-likelihood ratio; its mean over a
-text's n-grams says how much likelier the text is as target text.  Texts
-below a fixed threshold are rejected, so the verdict on a text never depends
-on chance.
+A text's n-grams are its pairs of neighbouring words, each word standing for
+its last three characters, so that the counts carry over to words not seen
+before.  They are hashed into a fixed number of buckets.  The share of each
+bucket in a trusted target corpus and in the whole raw corpus gives a
+log-likelihood ratio; its mean over a text's n-grams says how much likelier
+the text is as target text.  Texts below a fixed threshold are rejected, so
+the verdict on a text never depends on chance.
 
 Everything is DataFrame work.  The bucket table has a fixed size and is read
 as a scalar subquery; texts are neither shuffled nor joined.
@@ -17,25 +17,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.common import BLANKS, SOLID, words
-
-#: Letter runs, and runs of anything else but white space.
-TOKEN = "\\p{L}+|[^\\p{L}\\x20\\x09-\\x0D]+"
+from wickline.llm.common import SOLID, words
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
 
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """Bucket numbers of all single tokens and token pairs of a text; empty for a null text."""
-    tokens = F.transform(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
-    pairs = F.zip_with(tokens, F.slice(tokens, F.lit(2), F.greatest(F.size(tokens) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-    return F.transform(F.concat(tokens, F.filter(pairs, lambda p: p.isNotNull())), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+def ngram_buckets(tokens: Column, buckets: int) -> Column:
+    """Bucket of every word with the word after it; null for the last word, which has none."""
+    ends = F.transform(tokens, lambda w: F.xxhash64(F.right(w, F.lit(3))))
+    return F.zip_with(ends, F.slice(ends, 2, 1 << 30), lambda a, b: F.shiftright(a, 20).bitwiseXOR(b).bitwiseAND(F.lit(buckets - 1)).cast("int"))
 
 
 def bucket_counts(texts: DataFrame, text: str, buckets: int) -> DataFrame:
     """How many n-grams of all texts fall into each bucket: ``bucket, n``."""
-    return texts.select(F.explode(ngram_buckets(F.col(text), buckets)).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"))
+    return (texts.select(F.explode(ngram_buckets(words(F.col(text)), buckets)).alias("bucket")).where("bucket is not null")
+            .groupBy("bucket").agg(F.count("*").alias("n")))
 
 
 def log_ratios(target: DataFrame, raw: DataFrame, text: str, buckets: int) -> DataFrame:
@@ -59,20 +56,16 @@ def stretches(hashes: Column, width: int) -> Column:
 
 
 def text_statistics(docs: DataFrame, text: str, width: int = 5) -> DataFrame:
-    """Add the base statistics, all as long; a null text has zeros.
+    """Add the base statistics, all as long, and the word array ``_words``; a null text has zeros.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``;
     ``n_dup_lines``, lines with a word that equal an earlier line;
     ``n_repeat_words``, words inside a stretch of ``width`` words that the
     text has at least twice, the first one included.
     """
-    def without(column: Column, characters: str) -> Column:
-        for c in characters:
-            column = F.replace(column, F.lit(c), F.lit(""))
-        return column
-
     t = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.withColumn("_hashes", F.transform(words(F.col(text)), lambda w: F.xxhash64(w)))
+    docs = docs.withColumn("_words", words(F.col(text)))
+    docs = docs.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
     docs = docs.withColumn("_runs", stretches(F.col("_hashes"), width))
     # Sort the stretches by hash, keep those that have an equal neighbour, and measure what they cover.
     found = F.array_sort(F.transform("_runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -85,8 +78,8 @@ def text_statistics(docs: DataFrame, text: str, width: int = 5) -> DataFrame:
     lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(SOLID))
     return docs.withColumns({
         "n_words": F.size("_hashes").cast("long"),
-        "word_chars": F.length(without(t, BLANKS)).cast("long"),
-        "n_symbols": (F.length(t) - F.length(without(t, SYMBOLS))).cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": F.length(F.regexp_replace(t, f"[^{SYMBOLS}]++", "")).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
     }).drop("_hashes", "_runs", "_sorted", "_starts")
@@ -103,11 +96,12 @@ def quality_rules(docs: DataFrame, target: DataFrame, text: str = "text", bucket
     ``kept`` holds if the base rules pass and ``ratio`` reaches ``threshold``.
     Rows are judged one by one: repeated rows get equal results, null texts
     fail the base rules, other columns stay (those of the added names are
-    replaced), and an empty table gives an empty one.
+    replaced), and an empty table gives an empty one.  ``buckets`` is a power
+    of two.
     """
     weights = log_ratios(target, docs, text, buckets).scalar()
-    docs = text_statistics(docs, text).withColumn("_buckets", ngram_buckets(F.col(text), buckets)).withColumn("_weights", weights)
-    total = F.aggregate("_buckets", F.lit(0.0), lambda a, b: a + F.get("_weights", b))
+    docs = text_statistics(docs, text).withColumn("_buckets", ngram_buckets(F.col("_words"), buckets)).withColumn("_weights", weights)
+    total = F.aggregate("_buckets", F.lit(0.0), lambda a, b: a + F.coalesce(F.get("_weights", b), F.lit(0.0)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
-    docs = docs.withColumn("ratio", F.when(F.size("_buckets") > 0, total / F.size("_buckets")).otherwise(0.0))
-    return docs.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= threshold)).drop("_buckets", "_weights")
+    docs = docs.withColumn("ratio", F.when(F.col("n_words") > 1, total / (F.col("n_words") - 1)).otherwise(0.0))
+    return docs.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= threshold)).drop("_words", "_buckets", "_weights")
