@@ -17,6 +17,7 @@ BLANK, SOLID = "[\\x20\\x09-\\x0D]", "[^\\x20\\x09-\\x0D]"
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     configure(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)  # texts can be long
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

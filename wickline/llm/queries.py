@@ -7,12 +7,17 @@ The tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.llm import byte_cnn, languages, pieces, toxicity
 from wickline.llm.common import labelled_sample, read, words
 from wickline.llm.line_runs import drop_repeated_runs
 from wickline.llm.mixing import mix_plan
+from wickline.llm.near_duplicates import near_duplicate_groups
 from wickline.llm.ngram_rules import quality_rules
 
 #: Labelled documents of each class that a model is fitted on, at most.
@@ -38,3 +43,56 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the later copies of line runs of 50 words or more."""
     return drop_repeated_runs(read(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out from the fit."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder(5) == 0
+    sample = labelled_sample(docs, read(spark, folder, "labels").where(~held_out), "doc_id", "toxic", SAMPLE)
+    scored = toxicity.toxicity_score(docs, toxicity.fit_sample(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by the byte network; a quarter of the documents is held out from the fit."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder(4) == 2
+    sample = labelled_sample(docs, read(spark, folder, "labels").where(~held_out), "doc_id", "quality", SAMPLE)
+    scored = byte_cnn.quality_score(docs, byte_cnn.fit_sample(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out from the fit."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = _remainder(3) == 1
+    found = languages.identify(docs.drop("lang"), languages.fit_sample(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _remainder(parts: int) -> Column:
+    """Deals documents into ``parts`` parts by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def encode_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to exactly its text.
+
+    The SentencePiece model is ``model_path``, or ``piece_bpe_32k.model`` in
+    the folder that TOKENIZER_DIR names.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = read_model(model_path)
+    decoded = pieces.decode(pieces.encode(docs, model), model)
+    return decoded.select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and whether it stays."""
+    return near_duplicate_groups(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def read_model(path: str | None = None) -> bytes:
+    """The content of a SentencePiece model file."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()

@@ -94,10 +94,10 @@ def shingle_sets(hashes: np.ndarray, word_offsets: np.ndarray, width: int) -> li
         if end - begin >= width:
             out.append(np.unique(runs[begin : end - width + 1]))
         elif end > begin:
-            short = np.uint64(end - begin)
-            for h in hashes[begin:end]:
-                short = short * _MULTIPLIER + h
-            out.append(mix(np.array([short])))
+            short = np.array([end - begin], dtype=np.uint64)
+            for k in range(begin, end):
+                short = short * _MULTIPLIER + hashes[k : k + 1]
+            out.append(mix(short))
         else:
             out.append(np.zeros(0, dtype=np.uint64))
     return out
