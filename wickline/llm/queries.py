@@ -18,7 +18,9 @@ from wickline.llm.common import labelled_sample, read, words
 from wickline.llm.line_runs import drop_repeated_runs
 from wickline.llm.mixing import mix_plan
 from wickline.llm.near_duplicates import near_duplicate_groups
+from wickline.llm.neighbours import search
 from wickline.llm.ngram_rules import quality_rules
+from wickline.llm.page_text import extract_pages
 
 #: Labelled documents of each class that a model is fitted on, at most.
 SAMPLE = 2000
@@ -96,3 +98,14 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def read_model(path: str | None = None) -> bytes:
     """The content of a SentencePiece model file."""
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other surroundings."""
+    return extract_pages(read(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, searched among all."""
+    vectors = read(spark, folder, "embeddings")
+    return search(vectors, vectors.where("vec_id % 20 = 0"))
