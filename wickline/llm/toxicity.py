@@ -8,8 +8,6 @@ is often insulted in the labelled texts therefore gains no weight of its own.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,38 +52,41 @@ def fit(texts: list[str], labels: np.ndarray, terms: tuple[tuple[str, ...], ...]
     classes apart by more than chance (four standard deviations).  ``penalty``
     weighs the squared change of score under a swap of identity terms.
     """
-    found = [_features(t) for t in texts]
+    names: dict[str, int] = {}  # numbers take far less room than the features of every text
+
+    def numbers(text: str) -> np.ndarray:
+        return np.array([names.setdefault(f, len(names)) for f in sorted(_features(text))], dtype=np.int64)
+
+    found = [numbers(t) for t in texts]
     labels = np.asarray(labels, dtype=float)
     positive = max(labels.sum(), 1.0)
     negative = max(len(labels) - positive, 1.0)
-    ones, zeros = Counter(), Counter()
+    counts = np.zeros((2, len(names)))
     for f, y in zip(found, labels, strict=True):
-        (ones if y else zeros).update(f)
-    kept = []
-    for f in sorted(ones.keys() | zeros.keys()):
-        a, b = ones[f], zeros[f]
-        share = (a + b) / len(labels)
-        if a + b >= least and abs(a / positive - b / negative) > 4 * np.sqrt(share * (1 - share) * (1 / positive + 1 / negative)):
-            kept.append(f)
-    index = {f: i for i, f in enumerate(kept)}
-
-    def rows(sets):
-        out = np.zeros((len(sets), len(kept)), dtype=np.float32)
-        for r, s in enumerate(sets):
-            out[r, [index[f] for f in s if f in index]] = 1
+        counts[int(y), f] += 1
+    share = counts.sum(axis=0) / max(len(labels), 1)
+    chance = np.sqrt(share * (1 - share) * (1 / positive + 1 / negative))
+    telling = (counts.sum(axis=0) >= least) & (np.abs(counts[1] / positive - counts[0] / negative) > 4 * chance)
+    column = np.where(telling, np.cumsum(telling) - 1, -1)
+    kept = [f for f, i in names.items() if telling[i]]
+
+    def rows(lists: list[np.ndarray]) -> np.ndarray:
+        out = np.zeros((len(lists), len(kept)), dtype=np.float32)
+        for r, f in enumerate(lists):
+            places = column[f[f < len(column)]]
+            out[r, places[places >= 0]] = 1
         return out
 
     x = rows(found)
-    swapped = [swap_terms(t, terms) for t in texts]
-    changed = [i for i, t in enumerate(texts) if swapped[i] != " ".join(t.lower().split())]
-    change = rows([_features(swapped[i]) for i in changed]) - x[changed]
+    swapped = {i: new for i, t in enumerate(texts) if (new := swap_terms(t, terms)) != " ".join(t.lower().split())}
+    change = rows([numbers(t) for t in swapped.values()]) - x[list(swapped)]
     weights, bias, speed = np.zeros(len(kept)), 0.0, np.full(len(kept) + 1, 1e-8)
     for _ in range(steps):
         error = 1 / (1 + np.exp(-(x @ weights + bias))) - labels
-        slope = x.T @ error / len(labels) + 1e-4 * weights
-        if len(changed):
-            slope += penalty * change.T @ (change @ weights) / len(changed)
-        slope = np.append(slope, error.mean())
+        slope = x.T @ error / max(len(labels), 1) + 1e-4 * weights
+        if len(change):
+            slope += penalty * change.T @ (change @ weights) / len(change)
+        slope = np.append(slope, error.sum() / max(len(labels), 1))
         speed += slope**2
         step = 0.3 * slope / np.sqrt(speed)
         weights, bias = weights - step[:-1], bias - step[-1]
