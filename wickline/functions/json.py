@@ -15,12 +15,12 @@ CORRUPT = "_corrupt_record"
 
 # A decimal number written as a string: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
-DECIMAL_STRING = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-DIGIT_STRING = r"^[0-9]+$"
+DECIMAL_STRING = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGIT_STRING = r"^[0-9]+\z"
 
 
 def json_options() -> dict:
-    return {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+    return {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def vtype(v: Column) -> Column:
@@ -52,11 +52,17 @@ def is_finite(x: Column) -> Column:
 
 
 
+# A closing brace with more than closing brackets behind it: the end of a text
+# that holds several values, unless it is nested or inside a string.
+MORE_TEXT = r"\}[ \t\r\n]*([^ \t\r\n,}\]]|,[ \t\r\n]*\{)"
+
+
 def is_json_object_text(text: Column, parsed_corrupt: Column) -> Column:
     """Text parsed cleanly as one JSON object, surrounding white space allowed.
 
     ``from_json`` flags cut-off text, arrays and a leading byte-order mark
-    as corrupt; the brace test also rejects trailing text after the object.
+        as corrupt, but stops reading after the first object.  Texts that may go on
+    behind it are read again as a list, which must have one element.
     """
     t = F.trim(text, F.lit(" \t\r\n"))
     return (
@@ -65,4 +71,5 @@ def is_json_object_text(text: Column, parsed_corrupt: Column) -> Column:
         & parsed_corrupt.isNull()
         & t.startswith("{")
         & t.endswith("}")
+        & (~t.rlike(MORE_TEXT) | F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False)))
     )

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wickline.functions.intervals import STANDARD_INTERVALS, interval_ms_col
-from wickline.functions.joins import bounded_broadcast
 from wickline.session import cut_lineage
 
 SERIES = ["symbol", "interval"]
@@ -45,7 +44,7 @@ def index_series(df: DataFrame, series=SERIES, order: str = "window_start",
     counts = x.groupBy(*series, "_cb").agg(F.count(F.lit(1)).alias("_n"))
     wc = Window.partitionBy(*series).orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(*series, "_cb", F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_before"))
-    x = x.join(bounded_broadcast(counts), [*series, "_cb"])
+    x = x.join(counts, [*series, "_cb"])
     wr = Window.partitionBy(*series, "_cb").orderBy(order)
     x = x.withColumn("_t", F.col("_before") + F.row_number().over(wr)).drop("_cb", "_before")
     return (x.withColumn("_blk", F.floor((F.col("_t") - 1) / F.lit(block)).cast("bigint"))

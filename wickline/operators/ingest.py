@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import json as J
-from wickline.functions.joins import bounded_broadcast
 from wickline.sources.logs import TRADE_PREFIX
 
 FRAME_WIRE = f"stream variant, data variant, {J.CORRUPT} string"
@@ -63,7 +62,7 @@ def subscribed_symbols(instruments: DataFrame) -> DataFrame:
 
 def keep_subscribed(df: DataFrame, symbol_col: str, instruments: DataFrame) -> DataFrame:
     """Rows whose symbol, ignoring case, is on the subscription list (semi join)."""
-    subs = bounded_broadcast(subscribed_symbols(instruments))
+    subs = subscribed_symbols(instruments)
     return (df.withColumn("_sym", F.lower(F.col(symbol_col)))
             .join(subs, "_sym", "left_semi").drop("_sym"))
 

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from wickline.functions import ordering as O
 from wickline.functions.intervals import STANDARD_INTERVALS, interval_ms
-from wickline.functions.joins import bounded_broadcast
 
 
 def _interval_specs(intervals: Iterable[str]) -> Column:
@@ -89,7 +88,7 @@ def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
     join is a shuffle join, where adaptive execution splits the few hot
     hour keys of the 1h interval.
     """
-    thr = bounded_broadcast(thresholds(trades, intervals, delay_ms)) if thr is None else thr
+    thr = thresholds(trades, intervals, delay_ms) if thr is None else thr
     me = O.arrival_struct_of(F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition"))
     t = (
         trades.withColumn("_iv", F.explode(_interval_specs(intervals)))
@@ -127,7 +126,7 @@ def watermark_before(trades: DataFrame, delay_ms: int = 100) -> DataFrame:
         .alias("_before_sec"))
     in_sec = Window.partitionBy("_sec").orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
     before_ms = (per_ms.select("_sec", "_ms", F.max("_mmax").over(in_sec).alias("_before_ms_in_sec"))
-                 .join(bounded_broadcast(before_sec), "_sec", "left")
+                 .join(before_sec, "_sec", "left")
                  .select("_ms", F.greatest("_before_sec", "_before_ms_in_sec").alias("_before_ms")))
     order = [F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition")]
     in_ms = Window.partitionBy("_ms").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.joins import bounded_broadcast
 from wickline.operators.decode import CANDLE_FIELDS
 
 SNAPSHOT_DEFAULT_COUNT = 150
@@ -93,7 +92,7 @@ def snapshot(requests: DataFrame, samples: DataFrame, intervals=("1s", "1m", "1h
         "_rank", F.row_number().over(w))
     cond = ((req["symbol"] == ranked["symbol"]) & (req["interval"] == ranked["interval"])
             & (ranked["_rank"] <= req["_n"]))
-    j = req.join(bounded_broadcast(ranked), cond, "left").select(
+    j = req.join(ranked, cond, "left").select(
         req["request_id"], req["symbol"], req["interval"],
         ranked["field"], ranked["window_start"], ranked["value"])
     per_window = j.groupBy("request_id", "symbol", "interval", "window_start").agg(

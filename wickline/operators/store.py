@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.intervals import RETENTION_INTERVALS, STANDARD_INTERVALS, interval_ms_col
-from wickline.functions.joins import bounded_broadcast
 from wickline.operators.decode import CANDLE_FIELDS, CANDLE_MEMBERS
 
 KEY = ["symbol", "interval", "window_start"]
@@ -84,7 +83,7 @@ def apply_retention(stored: DataFrame, series=SERIES, keep_intervals: int = RETE
     newest = stored.groupBy(*series).agg(F.max("window_start").alias("_newest"))
     span = interval_ms_col(F.col("interval"), intervals) * F.lit(keep_intervals)
     return (
-        stored.join(bounded_broadcast(newest), list(series))
+        stored.join(newest, list(series))
         .where(F.col("window_start") >= F.col("_newest") - span)
         .drop("_newest")
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.joins import bounded_broadcast
 from wickline.operators import indicators as I
 from wickline.operators.serving import watchlist_entries
 from wickline.plans.store_jobs import stored_candles
@@ -43,5 +42,5 @@ def watchlist_indicator_board(spark: SparkSession, base: str) -> DataFrame:
               .join(strength, ["symbol", "window_start"])
               .select("symbol", "window_start", "close", "mid", "upper", "lower", "rsi"))
     entries = watchlist_entries(table(spark, base, "watchlists")).select("watchlist_id", "symbol").distinct()
-    return entries.join(bounded_broadcast(latest), "symbol", "left").select(
+    return entries.join(latest, "symbol", "left").select(
         "watchlist_id", "symbol", "window_start", "close", "mid", "upper", "lower", "rsi")

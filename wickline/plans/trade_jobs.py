@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.intervals import interval_ms, window_start
-from wickline.functions.joins import bounded_broadcast
 from wickline.operators import candles as C
 from wickline.operators import decode as D
 from wickline.operators import lateness as L
 from wickline.operators.serving import latest_n
+from wickline.session import cut_lineage
 from wickline.plans.tables import log_table
 
 HISTORY_CANDLES = 150
@@ -91,10 +91,10 @@ def replay_candles(spark: SparkSession, base: str, delay_ms: int = 100) -> DataF
     passed its end.
     """
     t = trades(spark, base)
-    thr = bounded_broadcast(L.thresholds(t, delay_ms=delay_ms))
+    thr = cut_lineage(L.thresholds(t, delay_ms=delay_ms))
     marked = L.mark_late(t, delay_ms=delay_ms, thr=thr)
-    # The thresholds table is measured and held already; its maximum event
-    # time is the log's, so the final watermark costs no extra pass.
+    # The thresholds table is written once; its maximum event time is the
+    # log's, so the final watermark costs no extra pass.
     wm = thr.agg(F.max("max_event_ts")).scalar() - F.lit(delay_ms)
     on_time = marked.where(~F.col("late"))
     return C.replay_aggregate(on_time).where(F.col("window_end") <= wm)

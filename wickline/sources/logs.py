@@ -53,7 +53,7 @@ def kafka_options(bootstrap: str, pattern: str, starting: str = "earliest") -> d
         "kafka.bootstrap.servers": bootstrap,
         "subscribePattern": pattern,
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 
