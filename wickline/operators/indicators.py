@@ -13,13 +13,16 @@ rows), so no step holds a whole series in one task:
 3. The recurrences (EMA, Wilder smoothing) are linear:
    ``y_t = b * y_(t-1) + u_t``.  Inside a block the part that does not depend
    on the incoming state is a window sum ``b^tau * sum(u_j * b^-tau_j)`` with
-   block-relative exponents (bounded by the block size, so no overflow).
+   block-relative exponents; ``block_for`` makes blocks short enough for the
+   decay ``b`` that no power overflows.
    Only the block-to-block carry is sequential; it runs per series over the
    block summary (one row per ``BLOCK`` candles) with ``applyInPandas``.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +36,11 @@ BLOCK = 1024
 COARSE_WINDOWS = 4096
 
 
+def block_for(*decays: float) -> int:
+    """Rows of a block in which no ``decay ** -tau`` exceeds 1e150, ``BLOCK`` at most."""
+    return min([BLOCK, *[int(150 / -math.log10(b)) for b in decays if b > 0]])
+
+
 def index_series(df: DataFrame, series=SERIES, order: str = "window_start",
                  intervals=STANDARD_INTERVALS, block: int = BLOCK) -> DataFrame:
     """Add ``_t`` (1-based position in the series), ``_blk`` and ``_tau``.
@@ -116,6 +124,9 @@ def linear_scan(rows: DataFrame, specs, seeds: DataFrame, block: int = BLOCK) ->
     for o, u, decay, start in specs:
         b = float(decay)
         u_eff = F.when(F.col("_t") > F.lit(start), u).otherwise(F.lit(0.0))
+        if b == 0:  # nothing is carried over
+            x = x.withColumn(f"_loc_{o}", u_eff)
+            continue
         scaled = u_eff * F.pow(F.lit(b), -F.col("_tau").cast("double"))
         x = x.withColumn(f"_loc_{o}", F.pow(F.lit(b), F.col("_tau").cast("double")) * F.sum(scaled).over(w))
     summary = x.groupBy(*SERIES, "_blk").agg(
@@ -158,16 +169,17 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     Each EMA uses weight ``a = 2 / (n + 1)`` and is seeded with the first
     value; the two close EMAs are solved in one scan, the signal in a second.
     """
-    x = cut_lineage(index_series(candles.select(*SERIES, "window_start", "close")))
     af, aslow, ag = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
+    block = block_for(1.0 - af, 1.0 - aslow, 1.0 - ag)
+    x = cut_lineage(index_series(candles.select(*SERIES, "window_start", "close"), block=block))
     first = x.where(F.col("_t") == 1).select(
         *SERIES, F.col("close").alias("_seed_ema_fast"), F.col("close").alias("_seed_ema_slow"))
     x = linear_scan(x, [("ema_fast", F.lit(af) * F.col("close"), 1.0 - af, 1),
-                        ("ema_slow", F.lit(aslow) * F.col("close"), 1.0 - aslow, 1)], first)
+                        ("ema_slow", F.lit(aslow) * F.col("close"), 1.0 - aslow, 1)], first, block)
     x = cut_lineage(x.withColumn("macd", F.col("ema_fast") - F.col("ema_slow")))
     # The first MACD value is fast_1 - slow_1 = 0, the signal's seed.
     zero = first.select(*SERIES, F.lit(0.0).alias("_seed_signal"))
-    x = linear_scan(x, [("signal", F.lit(ag) * F.col("macd"), 1.0 - ag, 1)], zero)
+    x = linear_scan(x, [("signal", F.lit(ag) * F.col("macd"), 1.0 - ag, 1)], zero, block)
     return x.select(*SERIES, "window_start", "close", "ema_fast", "ema_slow", "macd", "signal",
                     (F.col("macd") - F.col("signal")).alias("hist"))
 
@@ -179,7 +191,9 @@ def rsi(candles: DataFrame, n: int = 14) -> DataFrame:
     ``n`` changes, then smoothed by ``1/n``; ``100 * G / (G + L)``, 50 when
     both are zero, null for the first ``n`` candles.
     """
-    x = with_halo(index_series(candles.select(*SERIES, "window_start", "close")), 1)
+    decay = (n - 1) / n
+    block = block_for(decay)
+    x = with_halo(index_series(candles.select(*SERIES, "window_start", "close"), block=block), 1, block)
     w = Window.partitionBy(*SERIES, "_blk").orderBy("_t")
     x = x.withColumn("_chg", F.col("close") - F.lag("close").over(w)).where(~F.col("_halo")).drop("_halo")
     x = (x.withColumn("_gain", F.greatest(F.col("_chg"), F.lit(0.0)))
@@ -190,9 +204,8 @@ def rsi(candles: DataFrame, n: int = 14) -> DataFrame:
         (F.sum("_gain") / F.lit(n)).alias("_seed__G"), (F.sum("_loss") / F.lit(n)).alias("_seed__L"),
         F.count(F.lit(1)).alias("_c"))
     seeds = seeds.where(F.col("_c") == n).drop("_c")
-    decay = (n - 1) / n
     x = linear_scan(x, [("_G", F.col("_gain") / F.lit(n), decay, m),
-                        ("_L", F.col("_loss") / F.lit(n), decay, m)], seeds)
+                        ("_L", F.col("_loss") / F.lit(n), decay, m)], seeds, block)
     tot = F.col("_G") + F.col("_L")
     r = F.when(tot == 0, F.lit(50.0)).otherwise(F.lit(100.0) * F.col("_G") / tot)
     return x.select(*SERIES, "window_start", "close", F.when(F.col("_G").isNotNull(), r).alias("rsi"))
