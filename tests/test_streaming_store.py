@@ -1,21 +1,25 @@
 """Streaming store, overlay, ingestion and view feed against their batch forms."""
 
+import datetime as dt
 import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows
 from wickline.functions.intervals import STANDARD_INTERVALS
 from wickline.operators import decode as D
+from wickline.operators.candles import ohlcv
 from wickline.plans import feed_jobs, serving_jobs, store_jobs
 from wickline.plans.tables import log_table, table
 from wickline.session import new_checkpoint_path
+from wickline.sources.logs import LOG_SCHEMA
 from wickline.streaming import candle_stream as CS
 from wickline.streaming import feeds as FD
 from wickline.streaming import store_stream as SS
+from wickline.streaming.latest import read_latest, start_latest_candles
+from wickline.streaming.versions import complete_versions, read_version
 
 SCALE = "odd"
 
@@ -34,22 +38,23 @@ def candle_stream(spark, folder, require_end, intervals):
 
 
 def test_streamed_field_store_equals_compaction(spark, candle_landing):
-    run = new_checkpoint_path(spark, "test-store")
+    run = "file://" + new_checkpoint_path(spark, "test-store")
     table_dir, ckpt = os.path.join(run, "table"), os.path.join(run, "ckpt")
     SS.start_store_loader(candle_stream(spark, candle_landing, False, STANDARD_INTERVALS),
                           table_dir, ckpt).awaitTermination()
-    state = SS.read_version(spark, table_dir)
+    state = read_version(spark, table_dir)
     got = {(r.symbol, r.interval, r.field, r.window_start): (r.value,) for r in SS.store_samples(state).collect()}
     exp = {(r.symbol, r.interval, r.field, r.window_start): (r.value,)
            for r in store_jobs.store_candle_series(spark, data_dir(SCALE)).collect()}
     assert_same_rows(exp, got, name="stream store")
+    assert len(complete_versions(spark, table_dir)) == 2
 
 
 def test_streamed_upsert_equals_batch(spark, candle_landing):
     run = new_checkpoint_path(spark, "test-upsert")
     table_dir, ckpt = os.path.join(run, "table"), os.path.join(run, "ckpt")
     SS.start_upsert(candle_stream(spark, candle_landing, True, STANDARD_INTERVALS), table_dir, ckpt).awaitTermination()
-    state = SS.drop_positions(SS.read_version(spark, table_dir))
+    state = SS.drop_positions(read_version(spark, table_dir))
     cols = ["window_end", "open", "high", "low", "close", "volume"]
     got = {(r.symbol, r.interval, r.window_start): tuple(r[c] for c in cols) for r in state.collect()}
     exp = {(r.symbol, r.interval, r.window_start): tuple(r[c] for c in cols)
@@ -83,3 +88,41 @@ def test_streamed_ingest_equals_batch(spark):
     exp = {(r.conn_id, r.frame_no): (r.topic, r.key, json.loads(r.value))
            for r in feed_jobs.ingest_trade_feed(spark, base).collect()}
     assert_same_rows(exp, got, name="stream ingest")
+
+
+def trade(offset, event_ts, price):
+    """A log record of a trade that this test makes up."""
+    body = json.dumps({"s": "AAA", "p": price, "q": 1, "E": event_ts})
+    return ("trades.AAA", 0, offset, dt.datetime(2024, 1, 1, 0, 0, offset), None, bytearray(body.encode()))
+
+
+def test_earlier_publication_wins_across_batches(spark):
+    def candle(close, second):
+        return ("AAA", "1s", 0, 1000, close, close, close, close, 1.0, dt.datetime(2024, 1, 1, 0, 0, second), "candles.1s", second, 0)
+
+    later, earlier = (spark.createDataFrame([candle(*c)], "symbol string, interval string, window_start long, window_end long, "
+                      "open double, high double, low double, close double, volume double, timestamp timestamp, topic string, "
+                      "offset long, partition int") for c in [(2.0, 9), (1.0, 3)])
+    state = SS.store_step(SS.store_step(None, later), earlier)
+    assert [r.close for r in state.collect()] == [1.0]
+
+
+def test_live_candle_survives_a_misdated_trade_and_uri_paths(spark):
+    columns = LOG_SCHEMA.fieldNames()
+    run = "file://" + new_checkpoint_path(spark, "test-latest")
+    # Three batches of one trade each; the second has nanoseconds for its event time.
+    for i, (event_ts, price) in enumerate([(1_704_067_200_000, 5.0), (1_704_067_200_000_000_000, 9.0), (1_704_067_200_400, 7.0)]):
+        record = dict(zip(["topic", "partition", "offset", "timestamp", "key", "value"], trade(i, event_ts, price)))
+        rows = spark.createDataFrame([tuple(record.get(c) for c in columns)], LOG_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{run}/log")
+        start_latest_candles(CS.trade_events(CS.read_landed(spark, f"{run}/log")), f"{run}/table", f"{run}/ckpt").awaitTermination()
+    got = {r.interval: (r.open, r.high, r.close, r.volume) for r in read_latest(spark, f"{run}/table").collect()}
+    assert got == {i: (5.0, 7.0, 7.0, 2.0) for i in STANDARD_INTERVALS}
+    aside = CS.misdated_trades(spark.read.parquet(f"{run}/log")).collect()
+    assert [(r.offset, r.reason) for r in aside] == [(1, "time_out_of_range")]
+
+
+def test_event_times_at_the_end_of_the_range_have_no_candle(spark):
+    rows = spark.createDataFrame([("trades.AAA", 0, 0, dt.datetime(2024, 1, 1), "AAA", 1.0, 1.0, e) for e in (5, 2**63 - 1)],
+                                 "topic string, partition int, offset long, timestamp timestamp, symbol string, price double, size double, event_ts long")
+    assert {r.window_start for r in ohlcv(rows).collect()} == {0}

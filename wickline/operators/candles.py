@@ -37,13 +37,17 @@ GROUP = ["symbol", "interval", "window_start"]
 
 
 def expand_intervals(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS) -> DataFrame:
-    """One row per trade and interval, with ``interval``, ``length_ms`` and ``window_start``."""
+    """One row per trade and interval, with ``interval``, ``length_ms`` and ``window_start``.
+
+    An event time so far out that the bounds of its window exceed 64 bits has none.
+    """
     specs = [F.struct(F.lit(lab).alias("interval"), F.lit(interval_ms(lab)).alias("length_ms"))
              for lab in intervals]
     return (
         trades.withColumn("_iv", F.explode(F.array(*specs)))
         .withColumn("interval", F.col("_iv.interval"))
         .withColumn("length_ms", F.col("_iv.length_ms"))
+        .where(F.try_add("event_ts", "length_ms").isNotNull() & F.try_subtract("event_ts", "length_ms").isNotNull())
         .withColumn("window_start", window_start(F.col("event_ts"), F.col("length_ms")))
         .drop("_iv")
     )

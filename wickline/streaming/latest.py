@@ -6,21 +6,18 @@ first and last arrival, and merges them into a small table holding, per
 replaces it, one of the same window merges into it, an older one is
 ignored.  State is one row per series, whatever the stream's length.
 
-Every batch writes the updated table to a folder named by its batch id, so a
-batch replayed after a failure rewrites the same folder (idempotent), and a
-restart continues from the newest complete version.
+The table is kept in versions, one for each batch (``wickline.streaming.versions``).
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.intervals import STANDARD_INTERVALS
 from wickline.operators.candles import candle_partials, finish_candles, merge_partials
+from wickline.streaming.versions import maintain, read_version
 
 STATE_COLUMNS = ["symbol", "interval", "window_start", "length_ms", "open", "high", "low", "close",
                  "volume", "first_pos", "last_pos", "max_event_ts"]
@@ -34,41 +31,18 @@ def merge_newest(current: DataFrame | None, update: DataFrame) -> DataFrame:
     return merge_partials(top).select(*STATE_COLUMNS)
 
 
-def _version_dirs(table_dir: str) -> list[str]:
-    if not os.path.isdir(table_dir):
-        return []
-    return sorted(d for d in os.listdir(table_dir) if d.startswith("batch-"))
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    done = [d for d in _version_dirs(table_dir)
-            if os.path.exists(os.path.join(table_dir, d, "_SUCCESS"))]
-    if not done:
-        return None
-    return spark.read.parquet(os.path.join(table_dir, done[-1]))
-
-
 def start_latest_candles(trades: DataFrame, table_dir: str, checkpoint: str,
                          intervals=STANDARD_INTERVALS, available_now: bool = True) -> StreamingQuery:
     """Maintain the newest-window candle table from a stream of decoded trades."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = [d for d in _version_dirs(table_dir) if d < f"batch-{batch_id:012d}"
-                and os.path.exists(os.path.join(table_dir, d, "_SUCCESS"))]
-        current = spark.read.parquet(os.path.join(table_dir, prev[-1])) if prev else None
-        update = candle_partials(batch.drop("event_time"), intervals)
-        merged = merge_newest(current, update)
-        merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch-{batch_id:012d}"))
+    def step(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return merge_newest(current, candle_partials(batch.drop("event_time"), intervals))
 
-    w = trades.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return maintain(trades, table_dir, checkpoint, step, available_now)
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    state = latest_version(spark, table_dir)
+    state = read_version(spark, table_dir)
     if state is None:
         raise RuntimeError(f"no complete version in {table_dir}")
     return finish_candles(state)

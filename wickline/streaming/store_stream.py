@@ -1,13 +1,11 @@
 """Streaming maintenance of the candle store and of live overlays.
 
 Both jobs consume decoded candle messages per micro-batch with
-``foreachBatch`` and keep a small versioned table: every batch writes the
-new state into a folder named by its batch id, so a batch re-run after a
-failure rewrites the same folder and a restart continues from the newest
-complete version.
+``foreachBatch`` and keep a small table in versions, one for each batch
+(``wickline.streaming.versions``).
 
 * ``start_store_loader``: the field store.  First write wins per key in
-  publication order; a batch only adds keys the store does not hold yet.
+  publication order, whichever batch brought it.
   Retention (150 intervals behind each series' newest sample) is applied on
   every version, so the streamed store equals the compaction batch over the
   same messages.
@@ -18,62 +16,33 @@ complete version.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators.decode import CANDLE_FIELDS
 from wickline.operators.serving import latest_n
-from wickline.operators.store import KEY, apply_retention, keep_first_write, keep_last_write
+from wickline.operators.store import apply_retention, keep_first_write, keep_last_write
+from wickline.streaming.versions import maintain
 
 STORE_COLUMNS = ["symbol", "interval", "window_start", "window_end", *CANDLE_FIELDS,
                  "timestamp", "topic", "offset", "partition"]
 
 
-def _versions(table_dir: str) -> list[str]:
-    if not os.path.isdir(table_dir):
-        return []
-    return sorted(d for d in os.listdir(table_dir)
-                  if d.startswith("batch-") and os.path.exists(os.path.join(table_dir, d, "_SUCCESS")))
-
-
-def read_version(spark: SparkSession, table_dir: str, before: str | None = None) -> DataFrame | None:
-    done = [d for d in _versions(table_dir) if before is None or d < before]
-    return spark.read.parquet(os.path.join(table_dir, done[-1])) if done else None
-
-
 def _with_position(candles: DataFrame) -> DataFrame:
     return candles.select(*STORE_COLUMNS)
 
 
-def _foreach_version(stream: DataFrame, table_dir: str, checkpoint: str, step, available_now: bool):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id:012d}"
-        current = read_version(batch.sparkSession, table_dir, before=name)
-        step(current, batch).write.mode("overwrite").partitionBy("interval").parquet(
-            os.path.join(table_dir, name))
-
-    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
-
-
 def store_step(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add the batch's first writes for keys the store does not hold; re-apply retention.
+    """Merge the batch into the store by publication order and re-apply retention.
 
-    Retention only ever drops windows behind a series' newest one, and a
-    dropped window can only come back if a message for it arrives while it
-    is again within the span, so applying it per version is the same as
+    A message published earlier replaces a stored one even if it arrives in a
+    later batch.  Retention only ever drops windows behind a series' newest
+    one, and those stay behind it, so applying it per version is the same as
     applying it once at the end.
     """
-    first = keep_first_write(_with_position(batch), keep=("timestamp", "topic", "partition"))
-    first = first.select(*STORE_COLUMNS)
-    if current is not None:
-        fresh = first.join(current.select(*KEY), KEY, "left_anti")
-        first = current.select(*STORE_COLUMNS).unionByName(fresh)
-    return apply_retention(first)
+    both = _with_position(batch) if current is None else current.select(*STORE_COLUMNS).unionByName(
+        _with_position(batch))
+    return apply_retention(keep_first_write(both, keep=("timestamp", "topic", "partition")).select(*STORE_COLUMNS))
 
 
 def upsert_step(current: DataFrame | None, batch: DataFrame, keep: int = 150) -> DataFrame:
@@ -87,13 +56,13 @@ def upsert_step(current: DataFrame | None, batch: DataFrame, keep: int = 150) ->
 def start_store_loader(candles: DataFrame, table_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Maintain the first-write field store from a stream of decoded candles."""
-    return _foreach_version(candles, table_dir, checkpoint, store_step, available_now)
+    return maintain(candles, table_dir, checkpoint, store_step, available_now, ["interval"])
 
 
 def start_upsert(candles: DataFrame, table_dir: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Maintain the last-write overlay of the newest windows from a candle stream."""
-    return _foreach_version(candles, table_dir, checkpoint, upsert_step, available_now)
+    return maintain(candles, table_dir, checkpoint, upsert_step, available_now, ["interval"])
 
 
 def store_samples(state: DataFrame) -> DataFrame:
