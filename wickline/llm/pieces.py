@@ -192,12 +192,14 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", chunk: int = CHUNK
         vocabulary, known = _vocabulary(broadcast), _KNOWN
         return _id_lists([None if t is None else vocabulary.encode(" " + t if t else "", known) for t in column.to_pylist()])
 
-    giant = F.length(text) >= chunk
-    encoded = docs.withColumn("_key", F.when(giant, F.xxhash64(text))).withColumn(
-        "pieces", short(F.when(giant, F.lit(None)).otherwise(F.col(text))))
+    once = short.asNondeterministic()  # else Spark encodes a text anew for every later use of its pieces
+    # Only giant texts meet the table of chunks; all others stay where they are.
+    giant = F.coalesce(F.length(text) >= chunk, F.lit(False))
+    encoded = docs.where(~giant).withColumn("pieces", once(F.col(text)))
+    giants = docs.where(giant).withColumn("_key", F.xxhash64(text))
     chunks = encode_giants(docs.where(giant).select(F.col(text).alias("text")), broadcast, chunk)
-    joined = encoded.join(chunks, (F.col("_key") == F.col("_giant")) & (F.length(text) == F.col("_length")), "left")
-    return joined.withColumn("pieces", F.coalesce("_pieces", "pieces")).drop("_key", "_giant", "_length", "_pieces")
+    joined = giants.join(chunks, (F.col("_key") == F.col("_giant")) & (F.length(text) == F.col("_length")))
+    return encoded.unionByName(joined.withColumnRenamed("_pieces", "pieces").drop("_key", "_giant", "_length"))
 
 
 def encode_giants(texts: DataFrame, broadcast, chunk: int) -> DataFrame:
