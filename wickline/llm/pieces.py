@@ -2,7 +2,7 @@
 
 A text is split into the pieces with the highest sum of scores (the unigram
 rule).  Characters without a piece become byte pieces, so every text decodes
-to exactly itself.
+to exactly itself.  The SentencePiece library does this for ordinary texts.
 
 Giant texts are cut into chunks that are encoded in parallel.  A piece may
 reach over the end of a chunk, by up to ``overhang`` characters less than the
@@ -15,13 +15,13 @@ the state at every boundary, and then every chunk finds its pieces by itself.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from wickline.llm.common import written
 
@@ -31,8 +31,8 @@ CHUNK = 65536
 #: Score of a character written as byte pieces, below that of every piece.
 BYTE_PENALTY = -10.0
 
-#: Encoded words that a task remembers at most.
-REMEMBERED = 200_000
+#: The model's own character for a space.  Where a text holds it, it is not a space.
+MARK = "▁"
 
 
 class Vocabulary:
@@ -50,8 +50,8 @@ class Vocabulary:
             raise ValueError("the vocabulary needs a piece for every byte")
         plain = [i for i in ids if not (m.is_byte(i) or m.is_control(i) or m.is_unknown(i) or m.is_unused(i))]
         ranks = all(m.get_score(i) == round(m.get_score(i)) for i in plain)
-        self.ids = {m.id_to_piece(i).replace("▁", " "): i for i in plain}
-        self.scores = {m.id_to_piece(i).replace("▁", " "): -float(np.log(2 - m.get_score(i))) if ranks else m.get_score(i) for i in plain}
+        self.ids = {m.id_to_piece(i).replace(MARK, " "): i for i in plain}
+        self.scores = {m.id_to_piece(i).replace(MARK, " "): -float(np.log(2 - m.get_score(i))) if ranks else m.get_score(i) for i in plain}
         lowest = min(self.scores.values())
         self.unknown = lowest + BYTE_PENALTY
         self.longest = max(map(len, self.ids))
@@ -62,6 +62,25 @@ class Vocabulary:
             self.texts[i] = p.encode()
         for b, i in self.bytes.items():
             self.texts[i] = bytes([b])
+        # What each id adds to the score; a character in bytes counts once, at its first byte.
+        self.worth = np.zeros(len(self.texts))
+        for p, i in self.ids.items():
+            self.worth[i] = self.scores[p]
+        for b, i in self.bytes.items():
+            self.worth[i] = 0.0 if 0x80 <= b < 0xC0 else self.unknown
+        self.library = self._unigram(model)
+
+    def _unigram(self, model: bytes) -> sentencepiece.SentencePieceProcessor:
+        """The library's encoder with these scores, the unigram rule and texts left as they are."""
+        m = sentencepiece_model_pb2.ModelProto.FromString(model)
+        m.trainer_spec.model_type = m.trainer_spec.UNIGRAM
+        m.trainer_spec.byte_fallback = True
+        m.normalizer_spec.Clear()
+        m.normalizer_spec.name = "identity"
+        m.normalizer_spec.add_dummy_prefix = m.normalizer_spec.remove_extra_whitespaces = False
+        for piece, i in self.ids.items():
+            m.pieces[i].score, m.pieces[i].type = self.scores[piece], m.pieces[i].NORMAL
+        return sentencepiece.SentencePieceProcessor(model_proto=m.SerializeToString())
 
     def segments(self, text: str) -> list[str]:
         return re.findall(r" *[^ \n]+|\n| +", text) if self.by_word else [text]
@@ -101,18 +120,11 @@ class Vocabulary:
             out.extend([found] if found is not None else [self.bytes[b] for b in text[i:j].encode()])
         return out
 
-    def encode(self, text: str, known: dict[str, bytes]) -> bytes:
-        """Ids of a whole text as 32-bit numbers; ``known`` remembers words."""
-        out = []
-        for part in self.segments(text):
-            ids = known.get(part)
-            if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = np.array(self.path(part), dtype=np.int32).tobytes()
-                known[part] = ids
-            out.append(ids)
-        return b"".join(out)
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of the best pieces of a whole text."""
+        if MARK in text:  # the library would take it for a space
+            return np.array([i for part in self.segments(text) for i in self.path(part)], dtype=np.int32)
+        return np.array(self.library.encode(text, num_threads=1), dtype=np.int32)
 
     def spans(self, text: str, size: int) -> tuple[int, int]:
         """The first and the last place in ``text[:size]`` where a piece must begin; ``size`` and 0 if there is none.
@@ -138,8 +150,7 @@ class Vocabulary:
             column = np.array([self.best(text[:first], s)[0][first] for s in range(states)])
             score, _ = self.best(text[last:], 0, size - last)
             row = np.array((score[size - last : size - last + states] + [-np.inf] * states)[:states])
-            words = Counter(self.segments(text[first:last]))
-            middle = sum(n * self.best(w)[0][-1] for w, n in words.items())
+            middle = self.worth[self.encode(text[first:last])].sum()
             return column[:, None] + middle + row[None, :]
         for s in range(min(states, size + 1)):
             score, _ = self.best(text, s, size)
@@ -168,9 +179,9 @@ def boundary_states(matrices: list[np.ndarray]) -> list[int]:
     return states[::-1]
 
 
-def _id_lists(encoded: list[bytes | None]) -> pa.Array:
-    lengths = np.array([len(e or b"") // 4 for e in encoded], dtype=np.int64)
-    values = np.frombuffer(b"".join(e or b"" for e in encoded), dtype=np.int32)
+def _id_lists(encoded: list[np.ndarray | None]) -> pa.Array:
+    lengths = np.array([0 if e is None else len(e) for e in encoded], dtype=np.int64)
+    values = np.concatenate([np.zeros(0, dtype=np.int32), *(e for e in encoded if e is not None)])
     missing = pa.array(np.array([e is None for e in encoded], dtype=bool))
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values), mask=missing)
 
@@ -189,8 +200,8 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", chunk: int = CHUNK
 
     @F.arrow_udf("array<int>")
     def short(column: pa.Array) -> pa.Array:
-        vocabulary, known = _vocabulary(broadcast), _KNOWN
-        return _id_lists([None if t is None else vocabulary.encode(" " + t if t else "", known) for t in column.to_pylist()])
+        vocabulary = _vocabulary(broadcast)
+        return _id_lists([None if t is None else vocabulary.encode(" " + t if t else "") for t in column.to_pylist()])
 
     once = short.asNondeterministic()  # else Spark encodes a text anew for every later use of its pieces
     # Only giant texts meet the table of chunks; all others stay where they are.
@@ -234,11 +245,10 @@ def encode_giants(texts: DataFrame, broadcast, chunk: int) -> DataFrame:
         for c, n, a, b in zip(*(x.to_pylist() for x in (chars, size, start, stop)), strict=True):
             first, last = vocabulary.spans(c, n)
             if last:
-                ids = [np.array(vocabulary.path(c[:first], a), dtype=np.int32).tobytes(), vocabulary.encode(c[first:last], _KNOWN),
-                       np.array(vocabulary.path(c[last:], 0, n - last, n - last + b), dtype=np.int32).tobytes()]
-                out.append(b"".join(ids))
+                ids = vocabulary.path(c[:first], a), vocabulary.encode(c[first:last]), vocabulary.path(c[last:], 0, n - last, n - last + b)
+                out.append(np.concatenate(ids).astype(np.int32))
             else:
-                out.append(np.array(vocabulary.path(c, a, n, n + b), dtype=np.int32).tobytes())
+                out.append(np.array(vocabulary.path(c, a, n, n + b), dtype=np.int32))
         return _id_lists(out)
 
     traced = cut.drop("matrix").join(states, ["_giant", "_length", "at"]).select("_giant", "_length", "at", trace("chars", "size", "start", "stop").alias("ids"))
@@ -263,7 +273,6 @@ def decode(encoded: DataFrame, model: bytes, pieces: str = "pieces", text: str =
 
 
 _VOCABULARIES: dict[int, Vocabulary] = {}
-_KNOWN: dict[str, bytes] = {}
 
 
 def _vocabulary(broadcast) -> Vocabulary:
@@ -271,6 +280,5 @@ def _vocabulary(broadcast) -> Vocabulary:
     key = hash(broadcast.value)
     if key not in _VOCABULARIES:
         _VOCABULARIES.clear()
-        _KNOWN.clear()
         _VOCABULARIES[key] = Vocabulary(broadcast.value)
     return _VOCABULARIES[key]
