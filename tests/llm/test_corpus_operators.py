@@ -60,6 +60,16 @@ def test_later_line_runs_go_and_first_ones_stay(spark):
     assert line_runs.drop_repeated_runs(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_go_from_inside_lines(spark):
+    rng = random.Random(9)
+    head, tail = (" ".join(invented(rng, 9).capitalize() + "." for _ in range(3)) for _ in range(2))
+    own = [invented(rng, 6) for _ in range(8)]
+    texts = [f"{own[0]} {head} {tail}\n{own[1]}", f"{own[2]} {head} {tail} {own[3]}", f"{own[4]}\n{head} {tail} {own[5]}\n\n{own[6]}",
+             f"{own[7]} {head} {tail}\n{own[0]}", f"{own[1]}\n{head} {tail}", f"{head} {tail}\n\n{own[2]}\n", f"{own[3]} {head}"]
+    got = [r.text for r in line_runs.drop_repeated_runs(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], f"{own[2]} {own[3]}", f"{own[4]}\n{own[5]}\n\n{own[6]}", f"{own[7]} \n{own[0]}", own[1], f"\n{own[2]}\n", texts[6]]
+
+
 def test_quality_rules_count_and_reject(spark):
     rng = random.Random(3)
     good = [invented(rng, 60) for _ in range(60)]

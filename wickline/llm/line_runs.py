@@ -1,51 +1,61 @@
-"""Remove runs of lines that occurred earlier in the corpus.
+"""Remove runs of text that occurred earlier in the corpus.
 
-A run is a stretch of consecutive lines with at least ``min_words`` words.
-From every line on, the shortest such stretch is a window.  The line with the
-smallest hash in a window is its fingerprint (winnowing): it depends on
-nothing but the window's own lines, so two copies of a run always share a
+Lines are cut into phrases: at sentence ends and before capital letters, so a
+passage has the same phrases wherever it stands, also in the middle of a line.
+A run is a stretch of consecutive phrases with at least ``min_words`` words.
+From every phrase on, the shortest such stretch is a window.  The phrase with
+the smallest hash in a window is its fingerprint (winnowing): it depends on
+nothing but the window's own phrases, so two copies of a run always share a
 fingerprint.  Only windows whose fingerprint occurs in more than one place go
 on; these are compared as a whole, and overlapping repeated windows join up
 in both directions to the full repeated run.  The first occurrence stays.
 
-Everything is DataFrame work on rows of a few numbers per line; the texts are
-read once to find the runs and once to take them out.
+Everything is DataFrame work on rows of a few numbers per phrase; the texts
+are read once to find the runs and once to take them out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.common import SOLID, words, written
 
+#: Where a text is cut: around line ends, behind sentence ends, before capital letters that begin a word.
+PHRASE_BORDER = r"(?<=\n)|(?=\n)|(?<=[.!?] )|(?<= )(?=\p{Lu})"
 
-def line_windows(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
-    """One row per window: ``_id, _text`` (hash of the text), ``first, last`` (line numbers), ``run`` (hash), ``mark`` (fingerprint), ``mark_at``.
 
-    Lines without a word belong to no window of their own and don't part
-    their neighbours.
+def phrases(text: Column) -> Column:
+    """A text as an array of phrases and line ends that join up to exactly the text."""
+    return F.split(text, PHRASE_BORDER)
+
+
+def phrase_windows(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
+    """One row per window: ``_id, _text`` (hash of the text), ``first, last`` (phrase numbers), ``run`` (hash), ``mark`` (fingerprint), ``mark_at``.
+
+    Phrases without a word belong to no window of their own and don't part
+    their neighbours.  White space around a phrase doesn't count.
     """
-    lines = docs.where(F.col(id).isNotNull()).select(
-        F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), F.posexplode(F.split(text, "\n")).alias("line", "_line"))
-    lines = (lines.where(F.col("_line").rlike(SOLID))
-             .select("_id", "_text", "line", F.xxhash64("_line").alias("hash"), F.size(words(F.col("_line"))).alias("words"))
-             .repartition("_id", "_text").dropDuplicates(["_id", "_text", "line"]))
+    parts = docs.where(F.col(id).isNotNull()).select(
+        F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), F.posexplode(phrases(F.col(text))).alias("at", "_phrase"))
+    parts = (parts.where(F.col("_phrase").rlike(SOLID))
+             .select("_id", "_text", "at", F.xxhash64(F.trim("_phrase")).alias("hash"), F.size(words(F.col("_phrase"))).alias("words"))
+             .repartition("_id", "_text").dropDuplicates(["_id", "_text", "at"]))
     doc = Window.partitionBy("_id", "_text")
-    lines = lines.withColumn("start", F.sum("words").over(doc.orderBy("line")) - F.col("words"))
+    parts = parts.withColumn("start", F.sum("words").over(doc.orderBy("at")) - F.col("words"))
     ahead = doc.orderBy("start").rangeBetween(0, min_words - 1)
-    mark = F.min(F.struct("hash", (-F.col("line")).alias("at"))).over(ahead)
-    return (lines.select("_id", "_text", F.col("line").alias("first"), F.max("line").over(ahead).alias("last"),
+    mark = F.min(F.struct("hash", (-F.col("at")).alias("back"))).over(ahead)
+    return (parts.select("_id", "_text", F.col("at").alias("first"), F.max("at").over(ahead).alias("last"),
                          F.xxhash64(F.collect_list("hash").over(ahead)).alias("run"), mark.alias("_mark"), F.sum("words").over(ahead).alias("_words"))
             .where(F.col("_words") >= min_words)
-            .select("_id", "_text", "first", "last", "run", F.col("_mark.hash").alias("mark"), (-F.col("_mark.at")).alias("mark_at")))
+            .select("_id", "_text", "first", "last", "run", F.col("_mark.hash").alias("mark"), (-F.col("_mark.back")).alias("mark_at")))
 
 
-def repeated_lines(windows: DataFrame) -> DataFrame:
-    """Lines to remove, one row per text: ``_id, _text, _gone`` (sorted line numbers).
+def repeated_phrases(windows: DataFrame) -> DataFrame:
+    """Phrases to remove, one row per text: ``_id, _text, _gone`` (sorted phrase numbers).
 
     A window goes if an equal one lies in a document with a smaller id, or
-    earlier in the same document without sharing a line with it.
+    earlier in the same document without sharing a phrase with it.
     """
     at = F.struct("_id", "_text", "mark_at")
     shared = windows.groupBy("mark").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a != b").select("mark")
@@ -57,21 +67,33 @@ def repeated_lines(windows: DataFrame) -> DataFrame:
         F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))).alias("_gone"))
 
 
+def without(parts: Column, gone: Column) -> Column:
+    """The text of ``parts`` without those numbered in ``gone``.
+
+    A line of which every phrase goes takes its line end along.
+    """
+    starts = F.array_except(gone, F.transform(gone, lambda i: i + 1))
+    ends = F.array_except(gone, F.transform(gone, lambda i: i - 1))
+    runs = F.filter(F.arrays_zip(starts.alias("a"), ends.alias("b")), lambda r: (r["a"] == 0) | (F.get(parts, r["a"] - 1) == "\n"))
+    line_ends = F.transform(runs, lambda r: F.when(r["b"] + 1 == F.size(parts), r["a"] - 1).when(F.get(parts, r["b"] + 1) == "\n", r["b"] + 1))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.concat(gone, line_ends))
+    return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "")
+
+
 def drop_repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
-    """``docs`` with later copies of repeated line runs taken out of ``text``.
+    """``docs`` with later copies of repeated runs taken out of ``text``.
 
-    Adds ``n_removed_lines``.  Every run of ``min_words`` or more words that
-    occurred earlier is found; shorter repeats stay.  "Earlier" follows the
-    ids.  Rows that are equal in id and text are one document and get the same
-    result.  Null texts, and rows with a null id, stay as they are; a text of
-    which every line goes becomes empty.
+    Adds ``n_removed_phrases``.  Every run of whole phrases with ``min_words``
+    or more words that occurred earlier is found; shorter repeats stay.
+    "Earlier" follows the ids.  Rows that are equal in id and text are one
+    document and get the same result.  Null texts, and rows with a null id,
+    stay as they are; a text of which every phrase goes becomes empty.
     """
-    docs = docs.drop("n_removed_lines")
-    gone = repeated_lines(written(line_windows(docs, id, text, min_words), "line-windows"))
+    docs = docs.drop("n_removed_phrases")
+    gone = repeated_phrases(written(phrase_windows(docs, id, text, min_words), "phrase-windows"))
     joined = docs.join(gone, (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")), "left")
-    lines = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    short = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    # The array around the phrases binds them to a name, so that a text is cut once and not for every phrase.
+    short = F.transform(F.array(phrases(F.col(text))), lambda parts: without(parts, F.col("_gone")))[0]
     return (joined.withColumn(text, F.when(F.col("_gone").isNotNull(), short).otherwise(F.col(text)))
-            .withColumn("n_removed_lines", F.coalesce(F.size("_gone"), F.lit(0)))
+            .withColumn("n_removed_phrases", F.coalesce(F.size("_gone"), F.lit(0)))
             .drop("_id", "_text", "_gone"))

@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the later copies of line runs of 50 words or more."""
+    """All documents without the later copies of passages of 50 words or more."""
     return drop_repeated_runs(read(spark, folder, "documents"))
 
 
