@@ -19,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.common import SOLID, words, written
+from wickline.llm.common import SOLID, written
 
 #: Where a text is cut: around line ends, behind sentence ends, before capital letters that begin a word.
-PHRASE_BORDER = r"(?<=\n)|(?=\n)|(?<=[.!?] )|(?<= )(?=\p{Lu})"
+PHRASE_BORDER = r"(?=\n)|(?<=[\n ])(?:(?<=\n|[.!?] )|(?=\p{Lu}))"
 
 
 def phrases(text: Column) -> Column:
@@ -36,11 +36,11 @@ def phrase_windows(docs: DataFrame, id: str, text: str, min_words: int) -> DataF
     Phrases without a word belong to no window of their own and don't part
     their neighbours.  White space around a phrase doesn't count.
     """
-    parts = docs.where(F.col(id).isNotNull()).select(
-        F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), F.posexplode(phrases(F.col(text))).alias("at", "_phrase"))
-    parts = (parts.where(F.col("_phrase").rlike(SOLID))
-             .select("_id", "_text", "at", F.xxhash64(F.trim("_phrase")).alias("hash"), F.size(words(F.col("_phrase"))).alias("words"))
-             .repartition("_id", "_text").dropDuplicates(["_id", "_text", "at"]))
+    # Hashed before the phrases become rows, so once for a text.
+    parts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), phrases(F.col(text)).alias("_phrases"))
+    parts = parts.select("_id", "_text", F.posexplode("_phrases").alias("at", "_phrase"))
+    parts = (parts.select("_id", "_text", "at", F.xxhash64(F.trim("_phrase")).alias("hash"), F.regexp_count("_phrase", F.lit(f"{SOLID}+")).alias("words"))
+             .where("words > 0").repartition("_id", "_text").dropDuplicates(["_id", "_text", "at"]))
     doc = Window.partitionBy("_id", "_text")
     parts = parts.withColumn("start", F.sum("words").over(doc.orderBy("at")) - F.col("words"))
     ahead = doc.orderBy("start").rangeBetween(0, min_words - 1)
@@ -57,7 +57,7 @@ def repeated_phrases(windows: DataFrame) -> DataFrame:
     A window goes if an equal one lies in a document with a smaller id, or
     earlier in the same document without sharing a phrase with it.
     """
-    at = F.struct("_id", "_text", "mark_at")
+    at = F.xxhash64("_id", "_text", "mark_at")
     shared = windows.groupBy("mark").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a != b").select("mark")
     windows = windows.join(shared, "mark", "left_semi")
     first = windows.groupBy("run").agg(F.min(F.struct("_id", "_text", "first", "last")).alias("_origin"), F.count("*").alias("_n")).where("_n > 1")
