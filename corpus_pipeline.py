@@ -27,8 +27,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of line runs; those of which no word is left go."""
-    short = drop_repeated_runs(docs).where((F.col("n_removed_phrases") == 0) | F.col("text").rlike(SOLID))
-    return short.withColumn("n_chars", F.when(F.col("n_removed_phrases") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    short = drop_repeated_runs(docs).where((F.col("n_removed_words") == 0) | F.col("text").rlike(SOLID))
+    return short.withColumn("n_chars", F.when(F.col("n_removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

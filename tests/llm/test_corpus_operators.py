@@ -70,6 +70,24 @@ def test_repeated_passages_go_from_inside_lines(spark):
     assert got == [texts[0], f"{own[2]} {own[3]}", f"{own[4]}\n{own[5]}\n\n{own[6]}", f"{own[7]} \n{own[0]}", own[1], f"\n{own[2]}\n", texts[6]]
 
 
+def test_repeated_runs_go_word_by_word(spark):
+    # Invented words without capitals or full stops; the runs begin and end inside sentences.
+    rng = random.Random(10)
+    run, other = invented(rng, 70).split(), invented(rng, 49)
+    tokens = [["x1", *run[:60], "x2"], ["y1", *run[5:], "y2"], ["z1", *run, "z2"], ["v1", *other.split(), "v2"], ["w1", *other.split(), "w2"],
+              [*run[20:], "u1", *run[:50]], ["s"] * 170, ["t1", *(["a", "b", "c"] * 40)], [*run[:30], "q", *run[30:]]]
+    seen, want = set(), []
+    for words in tokens:  # brute force: every stretch of 50 words against all earlier ones
+        stretches = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        gone = {i + k for i, s in enumerate(stretches) if s in seen or s in stretches[: max(0, i - 49)] for k in range(50)}
+        want.append([w for i, w in enumerate(words) if i not in gone])
+        seen.update(stretches)
+    got = line_runs.drop_repeated_runs(documents(spark, [" ".join(t) for t in tokens])).orderBy("doc_id").collect()
+    assert [r.text.split() for r in got] == want
+    assert [r.n_removed_words for r in got] == [len(t) - len(w) for t, w in zip(tokens, want)]
+    assert want[2] == ["z1", "z2"]
+
+
 def test_quality_rules_count_and_reject(spark):
     rng = random.Random(3)
     good = [invented(rng, 60) for _ in range(60)]

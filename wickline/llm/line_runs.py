@@ -1,99 +1,150 @@
-"""Remove runs of text that occurred earlier in the corpus.
-
-Lines are cut into phrases: at sentence ends and before capital letters, so a
-passage has the same phrases wherever it stands, also in the middle of a line.
-A run is a stretch of consecutive phrases with at least ``min_words`` words.
-From every phrase on, the shortest such stretch is a window.  The phrase with
-the smallest hash in a window is its fingerprint (winnowing): it depends on
-nothing but the window's own phrases, so two copies of a run always share a
-fingerprint.  Only windows whose fingerprint occurs in more than one place go
-on; these are compared as a whole, and overlapping repeated windows join up
-in both directions to the full repeated run.  The first occurrence stays.
-
-Everything is DataFrame work on rows of a few numbers per phrase; the texts
-are read once to find the runs and once to take them out.
+"""Remove runs of words that occurred earlier in the corpus.
+
+A run is repeated if each stretch of ``min_words`` words in it occurred
+earlier, so runs are found word by word: they may start and end anywhere in a
+sentence or line, in any script that parts words by white space.
+
+Comparing all stretches of a corpus would take a row a word.  So every stretch
+gets a mark first: the smallest hash among the groups of eight words inside it
+(winnowing).  It depends on nothing but the stretch's own words, so two equal
+stretches always share a mark, and neighbouring stretches mostly have the same
+one.  Only stretches whose mark occurs in more than one place are compared as a
+whole.  The first occurrence stays.
+
+Everything is DataFrame work; the texts are read once to mark them, once to
+compare those with shared marks, and once to take the runs out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.common import SOLID, written
+from wickline.llm.common import BLANK, SOLID, words, written
 
-#: Where a text is cut: around line ends, behind sentence ends, before capital letters that begin a word.
-PHRASE_BORDER = r"(?=\n)|(?<=[\n ])(?:(?<=\n|[.!?] )|(?=\p{Lu}))"
+#: Words in a group that is hashed for the marks, at most.
+GROUP = 8
 
 
-def phrases(text: Column) -> Column:
-    """A text as an array of phrases and line ends that join up to exactly the text."""
-    return F.split(text, PHRASE_BORDER)
+def over_stretches(df: DataFrame, column: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace each element of an array by ``combine`` over it and the ``width - 1`` elements behind it.
+
+    Stretches are put together from two shorter ones, which may overlap, so
+    the work grows with the logarithm of the width.  At the end of the array
+    the stretches are cut short.
+    """
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        df = df.withColumn(column, F.zip_with(column, F.slice(column, step + 1, 1 << 30), lambda a, b: combine(a, b)))
+        have += step
+    return df
+
 
+def word_hashes(text: str) -> Column:
+    """The hashes of a text's words."""
+    return F.transform(words(F.col(text)), lambda w: F.xxhash64(w))
 
-def phrase_windows(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
-    """One row per window: ``_id, _text`` (hash of the text), ``first, last`` (phrase numbers), ``run`` (hash), ``mark`` (fingerprint), ``mark_at``.
 
-    Phrases without a word belong to no window of their own and don't part
-    their neighbours.  White space around a phrase doesn't count.
+def stretch_marks(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
+    """Marks of all stretches of ``min_words`` words: ``_id, _text, mark, first, last``.
+
+    A row stands for the neighbouring stretches that begin at the words
+    ``first`` to ``last`` and have the same mark.
     """
-    # Hashed before the phrases become rows, so once for a text.
-    parts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), phrases(F.col(text)).alias("_phrases"))
-    parts = parts.select("_id", "_text", F.posexplode("_phrases").alias("at", "_phrase"))
-    parts = (parts.select("_id", "_text", "at", F.xxhash64(F.trim("_phrase")).alias("hash"), F.regexp_count("_phrase", F.lit(f"{SOLID}+")).alias("words"))
-             .where("words > 0").repartition("_id", "_text").dropDuplicates(["_id", "_text", "at"]))
-    doc = Window.partitionBy("_id", "_text")
-    parts = parts.withColumn("start", F.sum("words").over(doc.orderBy("at")) - F.col("words"))
-    ahead = doc.orderBy("start").rangeBetween(0, min_words - 1)
-    mark = F.min(F.struct("hash", (-F.col("at")).alias("back"))).over(ahead)
-    return (parts.select("_id", "_text", F.col("at").alias("first"), F.max("at").over(ahead).alias("last"),
-                         F.xxhash64(F.collect_list("hash").over(ahead)).alias("run"), mark.alias("_mark"), F.sum("words").over(ahead).alias("_words"))
-            .where(F.col("_words") >= min_words)
-            .select("_id", "_text", "first", "last", "run", F.col("_mark.hash").alias("mark"), (-F.col("_mark.back")).alias("mark_at")))
-
-
-def repeated_phrases(windows: DataFrame) -> DataFrame:
-    """Phrases to remove, one row per text: ``_id, _text, _gone`` (sorted phrase numbers).
-
-    A window goes if an equal one lies in a document with a smaller id, or
-    earlier in the same document without sharing a phrase with it.
+    group = min(GROUP, min_words)
+    reach = min_words - group + 1
+    marks = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), word_hashes(text).alias("_words"))
+    marks = marks.withColumn("_n", F.size("_words") - min_words + 1).where("_n > 0")
+    marks = over_stretches(over_stretches(marks, "_words", group, F.xxhash64), "_words", reach, F.least)
+    marks = marks.withColumn("_words", F.slice("_words", F.lit(1), F.col("_n")))
+    # One group of words marks at most ``reach`` stretches in a row; if a mark lasts longer, the group comes again.
+    marks = marks.withColumn("_at", F.filter(F.transform("_words", lambda m, i: F.when(
+        ~m.eqNullSafe(F.get("_words", i - 1)) | m.eqNullSafe(F.get("_words", i - reach)), i)), lambda i: i.isNotNull()))
+    marks = marks.select("_id", "_text", F.explode(F.transform("_at", lambda i, k: F.struct(
+        F.get("_words", i).alias("mark"), i.alias("first"), (F.coalesce(F.get("_at", k + 1), F.col("_n")) - 1).alias("last")))).alias("m"))
+    return marks.select("_id", "_text", "m.*")
+
+
+def repeated_stretches(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
+    """Stretches that occurred earlier, one row per text: ``_id, _text, _gone`` (sorted numbers of their first words).
+
+    A stretch goes if an equal one lies in a document with a smaller id, or
+    earlier in the same document without sharing a word with it.
     """
-    at = F.xxhash64("_id", "_text", "mark_at")
-    shared = windows.groupBy("mark").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a != b").select("mark")
-    windows = windows.join(shared, "mark", "left_semi")
-    first = windows.groupBy("run").agg(F.min(F.struct("_id", "_text", "first", "last")).alias("_origin"), F.count("*").alias("_n")).where("_n > 1")
+    marks = written(stretch_marks(docs, id, text, min_words), "stretch-marks")
+    # Of equal texts only the first is compared with others; the later ones go as a whole.
+    texts = marks.groupBy("_id", "_text").agg(F.max("last").alias("_last"))
+    firsts = texts.groupBy("_text").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    copies = texts.join(firsts, "_text").where("_id > _first").select("_id", "_text", F.sequence(F.lit(0), "_last").alias("_gone"))
+    marks = marks.groupBy("_text", "mark", "first", "last").agg(F.min("_id").alias("_id"))
+    shared = marks.groupBy("mark").agg(F.count("*").alias("_n")).where("_n > 1").select("mark")
+    likely = (marks.join(shared, "mark", "left_semi").groupBy("_id", "_text")
+              .agg(F.flatten(F.collect_list(F.sequence("first", "last"))).alias("_at")))
+    runs = docs.select(id, text).join(likely, (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")))
+    runs = over_stretches(runs.select("_id", "_text", "_at", word_hashes(text).alias("_words")), "_words", min_words, F.xxhash64)
+    runs = runs.select("_id", "_text", F.explode(F.transform("_at", lambda i: F.struct(F.get("_words", i).alias("run"), i.alias("at")))).alias("r"))
+    runs = written(runs.select("_id", "_text", "r.*"), "stretches")
+    first = runs.groupBy("run").agg(F.min(F.struct("_id", "_text", "at")).alias("_origin"), F.count("*").alias("_n")).where("_n > 1")
     own, origin = F.struct("_id", "_text"), F.struct("_origin._id", "_origin._text")
-    later = windows.join(first, "run").where((own > origin) | ((own == origin) & (F.col("first") > F.col("_origin.last"))))
-    return later.groupBy("_id", "_text").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))).alias("_gone"))
+    later = runs.join(first, "run").where((own > origin) | ((own == origin) & (F.col("at") >= F.col("_origin.at") + min_words)))
+    return later.groupBy("_id", "_text").agg(F.sort_array(F.collect_set("at")).alias("_gone")).unionByName(copies)
 
 
-def without(parts: Column, gone: Column) -> Column:
-    """The text of ``parts`` without those numbered in ``gone``.
+def without(text: Column, gone: Column, min_words: int) -> Column:
+    """``text`` without the stretches that begin at the words numbered in ``gone``.
 
-    A line of which every phrase goes takes its line end along.
+    White space behind a run goes along, but line ends stay unless nothing is
+    left of the line.
     """
-    starts = F.array_except(gone, F.transform(gone, lambda i: i + 1))
-    ends = F.array_except(gone, F.transform(gone, lambda i: i - 1))
-    runs = F.filter(F.arrays_zip(starts.alias("a"), ends.alias("b")), lambda r: (r["a"] == 0) | (F.get(parts, r["a"] - 1) == "\n"))
-    line_ends = F.transform(runs, lambda r: F.when(r["b"] + 1 == F.size(parts), r["a"] - 1).when(F.get(parts, r["b"] + 1) == "\n", r["b"] + 1))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.concat(gone, line_ends))
-    return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "")
+    starts = F.filter(gone, lambda x, k: (k == 0) | (x - F.get(gone, k - 1) > min_words))
+    ends = F.filter(gone, lambda x, k: (k == F.size(gone) - 1) | (F.get(gone, k + 1) - x > min_words))
+    # Every part is a word with the white space behind it; white space at the beginning is a part of its own.
+    lead = text.rlike(f"^{BLANK}").cast("int")
+
+    def cut(parts: Column, runs: Column) -> Column:
+        def between(k: Column) -> Column:
+            """What stays from behind run ``k - 1`` up to run ``k``."""
+            begin = F.when(k == 0, 0).otherwise(F.get(runs, k - 1)["b"] + 1)
+            end = F.coalesce(F.get(runs, k)["a"], F.size(parts))
+            return F.array_join(F.slice(parts, begin + 1, end - begin), "")
+
+        def line_end(run: Column) -> Column:
+            """The line ends behind a run, without that of a line that is gone."""
+            rest = F.regexp_extract(F.get(parts, run["b"]), r"(?s)\n.*", 0)
+            return F.when(opens_line(run), F.substring(rest, 2, 1 << 30)).otherwise(rest)
+
+        def opens_line(run: Column) -> Column:
+            return (run["a"] == 0) | F.get(parts, run["a"] - 1).contains("\n")
+
+        kept = F.concat(between(F.lit(0)), F.array_join(F.transform(runs, lambda r, k: F.concat(line_end(r), between(k + 1))), ""))
+        last = F.element_at(runs, -1)
+        at_end = (last["b"] == F.size(parts) - 1) & ~F.element_at(parts, -1).contains("\n") & opens_line(last)
+        return F.when(at_end, F.regexp_replace(kept, "\n[ \\t\\x0B\\f\\r]*\\z", "")).otherwise(kept)
+
+    runs = F.transform(F.arrays_zip(starts.alias("a"), ends.alias("b")), lambda r: F.struct((r["a"] + lead).alias("a"), (r["b"] + min_words - 1 + lead).alias("b")))
+    # The arrays around them bind parts and runs to names, so that a text is cut once and not for every run.
+    both = F.array(F.struct(F.split(text, f"(?<={BLANK})(?={SOLID})").alias("parts"), runs.alias("runs")))
+    return F.transform(both, lambda x: cut(x["parts"], x["runs"]))[0]
 
 
 def drop_repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
     """``docs`` with later copies of repeated runs taken out of ``text``.
 
-    Adds ``n_removed_phrases``.  Every run of whole phrases with ``min_words``
-    or more words that occurred earlier is found; shorter repeats stay.
-    "Earlier" follows the ids.  Rows that are equal in id and text are one
-    document and get the same result.  Null texts, and rows with a null id,
-    stay as they are; a text of which every phrase goes becomes empty.
+    Adds ``n_removed_words``.  Every run of ``min_words`` or more words that
+    occurred earlier is found and goes from its first to its last word;
+    shorter repeats stay.  "Earlier" follows the ids.  Rows that are equal in
+    id and text are one document and get the same result.  Null texts, and
+    rows with a null id, stay as they are; a text of which every word goes
+    becomes empty.
     """
-    docs = docs.drop("n_removed_phrases")
-    gone = repeated_phrases(written(phrase_windows(docs, id, text, min_words), "phrase-windows"))
-    joined = docs.join(gone, (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")), "left")
-    # The array around the phrases binds them to a name, so that a text is cut once and not for every phrase.
-    short = F.transform(F.array(phrases(F.col(text))), lambda parts: without(parts, F.col("_gone")))[0]
-    return (joined.withColumn(text, F.when(F.col("_gone").isNotNull(), short).otherwise(F.col(text)))
-            .withColumn("n_removed_phrases", F.coalesce(F.size("_gone"), F.lit(0)))
-            .drop("_id", "_text", "_gone"))
+    docs = docs.drop("n_removed_words")
+    gone = repeated_stretches(docs, id, text, min_words)
+    # Each stretch adds the words that the one before it doesn't cover.
+    added = F.aggregate(F.transform("_gone", lambda x, k: F.least(F.lit(min_words), F.coalesce(x - F.get("_gone", k - 1), F.lit(min_words)))), F.lit(0), lambda a, n: a + n)
+    joined = docs.join(gone.withColumn("_removed", added), (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")), "left")
+    return (joined.withColumn(text, F.when(F.col("_gone").isNotNull(), without(F.col(text), F.col("_gone"), min_words)).otherwise(F.col(text)))
+            .withColumn("n_removed_words", F.coalesce("_removed", F.lit(0)))
+            .drop("_id", "_text", "_gone", "_removed"))
