@@ -179,6 +179,20 @@ def test_main_text():
     assert [page_text.main_text(t) for t in (None, "", "<", "plain")] == ["", "", "<", "plain"]
 
 
+def test_wrappers_around_the_content_are_no_menus():
+    rng = random.Random(11)
+    one, two = invented(rng, 40), invented(rng, 40)
+    content = f"<p>{one}</p><p>{two}</p>"
+    menu = "<div class=menu><a href=x>Home</a> <a href=y>News</a></div>"
+    for start, end in (("<form action=x><input name=a><label>Name</label><button>Go</button>", "</form>"), ("<div class='layout has-sidebar'>", "</div>"),
+                       ("<div id=page-header-fixed><div class='nav widget'>", "</div></div>")):
+        assert page_text.main_text(f"<body>{start}{menu}<article>{content}</article>{end}") == f"{one}\n{two}"
+        assert page_text.main_text(f"<body>{start}{menu}<div>{content}</div>{end}") == f"{one}\n{two}"
+    comments = f"<section class=comments><article>{content * 3}</article></section>"
+    assert page_text.main_text(f"<body><article><p>{one}</article>{comments}") == one
+    assert page_text.main_text(f"<body><div><p>{one}</div>{comments}") == one
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(400, 8)).astype(np.float32).round(3)

@@ -6,7 +6,8 @@ children add up to its density sum, and the node with the largest sum holds
 the main text.  The smallest density on the path from that node up to the body
 is the threshold: any other part of the page that reaches it adds the node
 with the largest sum inside it.  Parts that are no text by their role, such as
-menus, forms and adverts, are taken out beforehand.
+menus, form controls and adverts, are taken out beforehand, but not a wrapper
+that holds the page's content.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 
 #: Elements, roles and class or id words of parts that are not the page's text.
-OTHER_TAGS = set("head nav header footer aside form button select iframe object dialog menu".split())
-OTHER_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
+OTHER_TAGS = set("head nav header footer aside button select label legend datalist iframe object dialog menu".split())
+OTHER_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 OTHER_WORDS = set("ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar header footer masthead cookie cookies consent notice popup modal newsletter subscribe signup social share sharing related recommended comment comments disqus reply replies widget toolbar pagination pager login search".split())
 
+#: Those of the words that name texts of their own beside the main one, however long these are.
+BESIDE_WORDS = set("related recommended comment comments disqus reply replies".split())
+
 #: Elements that a start tag ends, as HTML's optional end tags have it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table article section div main aside nav body td th blockquote".split())
@@ -40,24 +44,55 @@ class Node:
 
     __slots__ = ("tag", "parts", "other", "chars", "tags", "link_chars", "link_tags", "density", "sum", "parent")
 
-    def __init__(self, tag: str, parent: Node | None, other: bool = False):
+    def __init__(self, tag: str, parent: Node | None, other: str = ""):
         self.tag, self.parent, self.other, self.parts = tag, parent, other, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
-def _is_other(tag: str, attributes: str, inside_article: bool) -> bool:
+def _other(tag: str, attributes: str, inside_article: bool) -> str:
+    """What says that an element is not the page's text: its "role", a word for a text "beside" it, or another "word"; else empty."""
     if tag in OTHER_TAGS:
-        return not (tag == "header" and inside_article)
+        return "" if tag == "header" and inside_article else "role"
+    found = ""
     if not attributes:
-        return False
+        return found
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in OTHER_ROLES:
-            return True
-        if name in ("class", "id") and tag not in ("body", "html", "article", "main") and OTHER_WORDS & set(re.split(r"[\s_-]+", value)):
-            return True
-    return False
+            return "role"
+        if name in ("class", "id") and tag not in ("body", "html", "article", "main") and (words := OTHER_WORDS & set(re.split(r"[\s_-]+", value))):
+            found = "beside" if found == "beside" or words & BESIDE_WORDS else "word"
+    return found
+
+
+def _reopen(root: Node) -> None:
+    """Clear the mark of wrappers around the page's content.
+
+    These hold the main element, the only articles, or, if just a word of a
+    class or id speaks against them, most of the page's text outside links.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(p for p in node.parts if isinstance(p, Node))
+    if not any(n.other for n in nodes):
+        return
+    plain, inside = {}, {}
+    for node in reversed(nodes):
+        below = [p for p in node.parts if isinstance(p, Node)]
+        own = sum(len(p) - sum(map(p.count, " \n\t\r")) for p in node.parts if isinstance(p, str))
+        plain[id(node)] = 0 if node.tag == "a" else own + sum(plain[id(p)] for p in below)
+        inside[id(node)] = {p.tag for p in below if p.tag in ("article", "main")}.union(*(inside[id(p)] for p in below))
+    found = any(n.tag in ("article", "main") for n in _nodes(root))
+    waiting = [root]
+    for node in waiting:
+        for part in node.parts:
+            if isinstance(part, Node):
+                tags = inside[id(part)]
+                if part.other and ("main" in tags or tags and not found and part.other != "beside" or part.other == "word" and 2 * plain[id(part)] > plain[id(root)]):
+                    part.other = ""
+                if not part.other:
+                    waiting.append(part)
 
 
 def parse(source: str) -> Node:
@@ -90,11 +125,12 @@ def parse(source: str) -> Node:
         inside = node
         while inside is not None and inside.tag != "article":
             inside = inside.parent
-        child = Node(tag, node, _is_other(tag, m[4], inside is not None))
+        child = Node(tag, node, _other(tag, m[4], inside is not None))
         node.parts.append(child)
         if tag not in VOID and not m[4].endswith("/"):
             node = child
     node.parts.append(source[at:])
+    _reopen(root)
     return root
 
 
