@@ -193,6 +193,14 @@ def test_wrappers_around_the_content_are_no_menus():
     assert page_text.main_text(f"<body><div><p>{one}</div>{comments}") == one
 
 
+def test_parts_beside_the_densest_section_stay():
+    long, items = ["x" * 199 + str(i) for i in range(6)], ["y" * 79 + str(i) for i in range(10)]
+    first = "".join(f"<p>{t}</p>" for t in long[:5])
+    second = f"<h2>A heading</h2><p>{long[5]}</p><ul>{''.join(f'<li>{t}</li>' for t in items)}</ul>"
+    page = f"<body><nav><a href=x>Menu</a></nav><div><section>{first}</section><section>{second}</section></div>"
+    assert page_text.main_text(page).split("\n") == [*long[:5], "A heading", long[5], *items]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(400, 8)).astype(np.float32).round(3)

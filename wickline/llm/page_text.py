@@ -4,8 +4,9 @@ Every node of a page's tree gets a density: its characters per tag, lowered
 the more of its characters and tags are links.  The densities of a node's
 children add up to its density sum, and the node with the largest sum holds
 the main text.  The smallest density on the path from that node up to the body
-is the threshold: any other part of the page that reaches it adds the node
-with the largest sum inside it.  Parts that are no text by their role, such as
+is the threshold: any other part of the page that reaches it is main text too.
+On pages without an article or main element, the smallest container around all
+of these is taken whole, so that short parts between them stay.  Parts that are no text by their role, such as
 menus, form controls and adverts, are taken out beforehand, but not a wrapper
 that holds the page's content.
 """
@@ -193,10 +194,26 @@ def main_nodes(root: Node) -> list[Node]:
             continue
         parts = [p for p in node.parts if isinstance(p, Node) and not p.other]
         if node is not root and node.density >= threshold and node.tag in BLOCKS and not any(id(n) in chosen for n in _nodes(node)):
-            chosen.add(id(lifted(max(_nodes(node), key=lambda n: n.sum) if node.sum else node)))
+            chosen.add(id(lifted(node)))
         else:
             waiting.extend(parts)
-    return [n for n in _in_order(root, chosen)]
+    found = _in_order(root, chosen)
+    return found if any(n.tag in ("article", "main") for n in nodes) else [_container(found)]
+
+
+def _container(nodes: list[Node]) -> Node:
+    """The smallest element that holds all of ``nodes``."""
+    def path(node: Node | None) -> list[Node]:
+        out = []
+        while node is not None:
+            out.append(node)
+            node = node.parent
+        return out[::-1]
+
+    common = path(nodes[0])
+    for node in nodes[1:]:
+        common = [a for a, b in zip(common, path(node)) if a is b]
+    return common[-1]
 
 
 def _in_order(root: Node, chosen: set[int]) -> list[Node]:
