@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from wickline.llm import byte_cnn, languages, line_runs, mixing, near_duplicates, neighbours, ngram_rules, page_text, pieces, toxicity
+from wickline.llm import byte_cnn, languages, line_runs, mixing, near_duplicates, neighbours, ngram_rules, page_text, pieces, queries, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, size string, target string"
 
@@ -100,6 +100,16 @@ def test_quality_rules_count_and_reject(spark):
     assert tuple(got.loc[82, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]]) == (0, 0, 0, 0, 0)
 
 
+def test_all_documents_labelled_good_are_the_target(spark, tmp_path):
+    rng = random.Random(12)
+    docs = documents(spark, [invented(rng, 12) for _ in range(2300)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "cast(doc_id < 2200 as int) quality", "0 toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    got = queries.score_quality_rules(spark, str(tmp_path)).orderBy("doc_id").toPandas()
+    want = ngram_rules.quality_rules(docs, docs.where("doc_id < 2200")).orderBy("doc_id").toPandas()
+    assert got.ratio.tolist() == pytest.approx(want.ratio.tolist(), abs=1e-12)
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rng = random.Random(4)
     texts = [None, "", "one two", "ONE\ttwo", "one two three"]

@@ -29,10 +29,10 @@ SAMPLE = 2000
 def score_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics, n-gram likelihood ratio and verdict.
 
-    The trusted target corpus is a bounded sample of documents labelled good.
+    The trusted target corpus is all documents labelled good.
     """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    good = labelled_sample(docs, read(spark, folder, "labels"), "doc_id", "quality", SAMPLE).where("_label = 1")
+    good = docs.join(read(spark, folder, "labels").where(F.col("quality").cast("int") == 1), "doc_id", "left_semi")
     return quality_rules(docs, good).drop("text")
 
 
