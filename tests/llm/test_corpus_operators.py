@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wickline.llm import byte_cnn, languages, line_runs, mixing, near_duplicates, neighbours, ngram_rules, page_text, pieces, queries, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, size string, target string"
@@ -150,6 +151,15 @@ def test_swapped_groups_score_alike(spark):
     assert unfair[0] - unfair[1] > 0.3
 
 
+def test_without_toxic_examples_every_document_stays(spark, tmp_path):
+    docs = documents(spark, ["such vermin", "a b", None, ""])
+    for name, label in (("none", "cast(null as int)"), ("clean", "0")):
+        docs.selectExpr("doc_id", "1 quality", f"{label} toxic").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    docs.selectExpr("doc_id + 100 doc_id", "1 quality", "1 toxic").write.parquet(f"{tmp_path}/strange/labels.parquet")
+    for name in ("none", "clean", "strange"):
+        assert corpus_pipeline.remove_toxic(spark, docs, f"{tmp_path}/{name}").count() == 4
+
+
 def test_byte_network_covers_the_whole_text(spark):
     rng = random.Random(6)
     good, bad = [invented(rng, 150) for _ in range(80)], [invented(rng, 150).replace("a", "#$") for _ in range(80)]

@@ -51,7 +51,11 @@ def fit(texts: list[str], labels: np.ndarray, terms: tuple[tuple[str, ...], ...]
     Features take part if they occur in at least ``least`` texts and tell the
     classes apart by more than chance (four standard deviations).  ``penalty``
     weighs the squared change of score under a swap of identity terms.
+    Without a toxic text nothing tells what is toxic: the constant is then
+    strongly negative, and every text scores near 0.
     """
+    if not np.any(labels):
+        return {"": -20.0}
     names: dict[str, int] = {}  # numbers take far less room than the features of every text
 
     def numbers(text: str) -> np.ndarray:
