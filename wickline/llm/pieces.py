@@ -8,8 +8,8 @@ Giant texts are cut into chunks that are encoded in parallel.  A piece may
 reach over the end of a chunk, by up to ``overhang`` characters less than the
 longest piece; that number is the state at the boundary.  Each chunk yields a
 matrix with the best score from every state at its start to every state at
-its end.  Such matrices combine associatively under (max, +), which settles
-the state at every boundary, and then every chunk finds its pieces by itself.
+its end.  One pass over a text's matrices, chunk after chunk, settles the state
+at every boundary, and then every chunk finds its pieces by itself.
 """
 
 from __future__ import annotations
@@ -160,11 +160,6 @@ class Vocabulary:
         return out
 
 
-def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Two transfer matrices one after the other: the (max, +) product."""
-    return (a[:, :, None] + b[None, :, :]).max(axis=1)
-
-
 def boundary_states(matrices: list[np.ndarray]) -> list[int]:
     """The best state at the start of each chunk, and 0 at the end of the text."""
     score, came = np.full(len(matrices[0]), -np.inf), []
