@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from wickline.llm import byte_cnn, languages, pieces, toxicity
 from wickline.llm.common import labelled_sample, read, words
+from wickline.llm.divergence import source_divergence
+from wickline.llm.fill_middle import fill_in_middle, restore_order
+from wickline.llm.licence_templates import LICENCES, PHRASES, match_templates
 from wickline.llm.line_runs import drop_repeated_runs
 from wickline.llm.mixing import mix_plan
 from wickline.llm.near_duplicates import near_duplicate_groups
@@ -109,3 +112,33 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, searched among all."""
     vectors = read(spark, folder, "embeddings")
     return search(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document mentions or is put under, and where it mentions them.
+
+    ``base_labels`` come from plain mentions, ``labels`` also from whole
+    notices and licence texts; ``score`` is the share of the document's words
+    inside any of them.
+    """
+    mention = "mentions "
+    templates = [(mention + label, phrase) for label, phrase in PHRASES.items()] + [(label, wording) for label, wordings in LICENCES.items() for wording in wordings]
+    found = match_templates(read(spark, folder, "documents").select("doc_id", "text"), templates)
+    mentions = F.filter("places", lambda p: p["label"].startswith(mention))
+    names = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: F.regexp_replace(p["label"], "^" + mention, "")))), ",")
+    return found.withColumn("_mentions", mentions).select(
+        "doc_id", "n_words", F.size("_mentions").cast("long").alias("n_base"), F.array_min("_mentions.first").alias("first_word"), F.array_max("_mentions.first").alias("last_word"),
+        names(F.col("_mentions")).alias("base_labels"), names(F.col("places")).alias("labels"),
+        (F.col("covered") / F.greatest("n_words", F.lit(1))).alias("score"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source's vocabulary lies from the other sources of its language, and by which terms."""
+    return source_divergence(read(spark, folder, "documents"))
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's fill-in-the-middle form and of the text restored from it."""
+    done = restore_order(fill_in_middle(read(spark, folder, "documents").select("doc_id", "text")))
+    checksum = lambda c: F.sha2(F.col(c).cast("binary"), 256)
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", checksum("output").alias("output_sha256"), checksum("restored").alias("restored_sha256"))
