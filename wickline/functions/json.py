@@ -28,13 +28,10 @@ def vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-
 def is_string(v: Column) -> Column:
     return F.coalesce(vtype(v) == F.lit("STRING"), F.lit(False))
 
 
-
-
 def as_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 
@@ -51,25 +48,25 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-
-# A closing brace with more than closing brackets behind it: the end of a text
-# that holds several values, unless it is nested or inside a string.
-MORE_TEXT = r"\}[ \t\r\n]*([^ \t\r\n,}\]]|,[ \t\r\n]*\{)"
-
-
 def is_json_object_text(text: Column, parsed_corrupt: Column) -> Column:
     """Text parsed cleanly as one JSON object, surrounding white space allowed.
 
-    ``from_json`` flags cut-off text, arrays and a leading byte-order mark
-        as corrupt, but stops reading after the first object.  Texts that may go on
-    behind it are read again as a list, which must have one element.
+    ``from_json`` flags cut-off text, arrays and a leading byte-order mark as
+    corrupt, but stops reading after the first object.  A text whose only
+    closing brace is its last character can't go on behind the object.  Others
+    are read again, once as the only element of a list and once as the member
+    of an object: the first lets only a bracket follow, the second only a brace.
     """
     t = F.trim(text, F.lit(" \t\r\n"))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<variant>", options)
+    member = F.from_json(F.concat(F.lit('{"x":'), t, F.lit("}")), f"x variant, {CORRUPT} string", json_options())
+    alone = F.coalesce((F.size(listed) == 1) & member[CORRUPT].isNull(), F.lit(False))
     return (
         text.isNotNull()
         & F.is_valid_utf8(text)
         & parsed_corrupt.isNull()
         & t.startswith("{")
         & t.endswith("}")
-        & (~t.rlike(MORE_TEXT) | F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False)))
+        & F.when(F.instr(t, "}") == F.length(t), F.lit(True)).otherwise(alone)
     )
