@@ -28,12 +28,12 @@ SCALE = "odd"
 def candle_landing(spark):
     folder = new_checkpoint_path(spark, "test-candles")
     # Day-wide slices: the candle log spans hundreds of hours.
-    CS.land_capture(log_table(spark, data_dir(SCALE), "candle_log"), folder, bucket_us=86_400_000_000)
+    CS.land_capture(log_table(spark, data_dir(SCALE), "candle_log"), folder, slice_us=86_400_000_000)
     return folder
 
 
 def candle_stream(spark, folder, require_end, intervals):
-    recs = CS.read_landed(spark, folder)
+    recs = CS.read_landed(spark, folder, max_files_per_trigger=1)
     return D.valid_candles(recs, require_end=require_end, intervals=intervals, dedupe=False)
 
 

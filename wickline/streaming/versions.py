@@ -14,17 +14,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-
-def _file_system(spark: SparkSession, folder: str):
-    """The file system that holds ``folder``, and the class of its paths."""
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path
-    return path(folder).getFileSystem(context._jsc.hadoopConfiguration()), path
+from wickline.sources.files import file_system
 
 
 def complete_versions(spark: SparkSession, folder: str) -> list[str]:
     """Names of the versions that were written to their end, oldest first."""
-    files, path = _file_system(spark, folder)
+    files, path = file_system(spark, folder)
     if not files.exists(path(folder)):
         return []
     names = [status.getPath().getName() for status in files.listStatus(path(folder))]
@@ -49,7 +44,7 @@ def maintain(stream: DataFrame, folder: str, checkpoint: str,
         state.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/{name}")
         made.append(name)
         if len(made) > 2:
-            files, path = _file_system(spark, folder)
+            files, path = file_system(spark, folder)
             files.delete(path(f"{folder}/{made.pop(0)}"), True)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
