@@ -102,6 +102,27 @@ def snapshot(requests: DataFrame, samples: DataFrame, intervals=("1s", "1m", "1h
         F.sort_array(F.collect_list(candle)).alias("candles"))
 
 
+def snapshot_candles(requests: DataFrame, stored: DataFrame, intervals=("1s", "1m", "1h"),
+                     default_count: int = SNAPSHOT_DEFAULT_COUNT) -> DataFrame:
+    """Answer history requests from whole stored candles, as ``snapshot`` does from field samples.
+
+    Each series becomes one row with its candles in order, which its
+    retention bounds; a request takes the end of that list.  So a request joins
+    one row for each of its series, and series that nobody asks for are not
+    gathered.
+    """
+    n = F.coalesce(F.col("count"), F.lit(default_count))
+    asked = (requests.select("request_id", n.alias("_n"), F.explode(F.array_distinct("symbols")).alias("symbol"))
+             .where((F.col("_n") >= 1) & F.col("symbol").isNotNull())
+             .withColumn("interval", F.explode(F.array(*[F.lit(i) for i in intervals]))))
+    series = (stored.join(asked.select("symbol").distinct(), "symbol", "left_semi")
+              .groupBy("symbol", "interval").agg(F.sort_array(F.collect_list(F.struct("window_start", *CANDLE_FIELDS))).alias("_all")))
+    have = F.size("_all")
+    newest = F.when(have > 0, F.slice("_all", F.greatest(have - F.col("_n") + 1, F.lit(1)), F.least(have, F.col("_n"))))
+    return asked.join(series, ["symbol", "interval"], "left").select(
+        "request_id", "symbol", "interval", F.coalesce(newest, F.array().cast(series.schema["_all"].dataType)).alias("candles"))
+
+
 def lookup(views: DataFrame, stored: DataFrame) -> DataFrame:
     """Exact-match crosshair lookups: the stored candle starting at each hover second."""
     probes = views.select("view_id", "symbol", "interval",

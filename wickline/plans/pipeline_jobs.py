@@ -16,8 +16,6 @@ def trades_to_snapshot(spark: SparkSession, base: str) -> DataFrame:
     into the field store with retention, and answer every snapshot request.
 
     The replayed candles are unique per window, so the store's first-write
-    rule keeps each of them; the snapshot reads the store's field series.
+    rule keeps each of them.
     """
-    candles = replay_candles(spark, base)
-    samples = S.to_field_series(S.apply_retention(candles))
-    return V.snapshot(table(spark, base, "snapshot_requests"), samples)
+    return V.snapshot_candles(table(spark, base, "snapshot_requests"), S.apply_retention(replay_candles(spark, base)))

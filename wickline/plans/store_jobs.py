@@ -14,6 +14,8 @@ from wickline.operators import candles as C
 from wickline.operators import decode as D
 from wickline.operators import store as S
 from wickline.plans.tables import log_table
+from wickline.session import new_checkpoint_path
+from wickline.sources import candle_table
 
 
 def candle_log(spark: SparkSession, base: str) -> DataFrame:
@@ -61,9 +63,20 @@ def to_field_series(spark: SparkSession, base: str) -> DataFrame:
         "topic", "partition", "offset", "symbol", "interval", "field", "window_start", "value")
 
 
-def store_candle_series(spark: SparkSession, base: str) -> DataFrame:
-    """The field store: first write per field sample, 150 intervals per series."""
-    return S.to_field_series(stored_candles(spark, base)).select(
+def load_candle_table(spark: SparkSession, base: str, store: str) -> str | None:
+    """Merge the published candles into the candle table in ``store``; returns its new version."""
+    return candle_table.merge_candles(D.valid_candles(candle_log(spark, base), require_end=False, intervals=STANDARD_INTERVALS, dedupe=False), store)
+
+
+def store_candle_series(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The field series of the candle table after loading the candle log into it.
+
+    First write per sample, 150 intervals per series.  Without ``store`` a new
+    table is made in the shared folder for checkpoints.
+    """
+    store = store or new_checkpoint_path(spark, "candle-table")
+    load_candle_table(spark, base, store)
+    return S.to_field_series(candle_table.read_candles(spark, store)).select(
         "symbol", "interval", "field", "window_start", "value")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline.operators.decode import CANDLE_FIELDS
 from wickline.operators.serving import latest_n
 from wickline.operators.store import apply_retention, keep_first_write, keep_last_write
+from wickline.sources.candle_table import merge_candles
 from wickline.streaming.versions import maintain
 
 STORE_COLUMNS = ["symbol", "interval", "window_start", "window_end", *CANDLE_FIELDS,
@@ -59,6 +60,12 @@ def start_store_loader(candles: DataFrame, table_dir: str, checkpoint: str,
     return maintain(candles, table_dir, checkpoint, store_step, available_now, ["interval"])
 
 
+def start_table_loader(candles: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge decoded candles into the candle table as they arrive; a batch that runs again changes nothing."""
+    writer = candles.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: merge_candles(batch, folder))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_upsert(candles: DataFrame, table_dir: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Maintain the last-write overlay of the newest windows from a candle stream."""
