@@ -7,27 +7,28 @@ from conftest import data_dir
 from wickline.plans import feed_jobs, trade_jobs
 from wickline.session import new_checkpoint_path
 from wickline.sources.logs import kafka_options
+from wickline.sources.publications import published
 from wickline.sources.sinks import kafka_sink_options, write_candles
 
 
 def test_published_replay_holds_each_candle_once_with_its_rejects(spark):
     base = data_dir("odd")
     out = new_checkpoint_path(spark, "test-publish")
-    trade_jobs.publish_replay(spark, base, out)
-    log = spark.read.parquet(os.path.join(out, "log"))
-    msgs = [(r.topic, bytes(r.key).decode(), json.loads(bytes(r.value))) for r in log.collect()]
+    assert trade_jobs.publish_replay(spark, base, out)
+    candles = published(spark, out, "candles", "topic string, key binary, value binary")
+    msgs = [(r.topic, bytes(r.key).decode(), json.loads(bytes(r.value))) for r in candles.collect()]
     keys = [(t, m["symbol"], m["window_start"]) for t, _, m in msgs]
     assert len(keys) == len(set(keys))
     assert all(t == f"candles.{m['interval']}" and k == m["symbol"] for t, k, m in msgs)
     exp = {(f"candles.{r.interval}", r.symbol, r.window_start): r.close
            for r in trade_jobs.replay_candles(spark, base).collect()}
     assert {k: m["close"] for k, (_, _, m) in zip(keys, msgs)} == exp
-    q = spark.read.parquet(os.path.join(out, "quarantine"))
+    q = published(spark, out, "quarantine", "topic string, partition int, offset bigint, reason string, value string")
     got = {(r.topic, r.partition, r.offset, r.reason) for r in q.collect()}
     assert got == {(r.topic, r.partition, r.offset, r.reason) for r in feed_jobs.validate_trades(spark, base).collect()}
-    # Running again replaces the output instead of adding to it.
-    trade_jobs.publish_replay(spark, base, out)
-    assert spark.read.parquet(os.path.join(out, "log")).count() == len(keys)
+    # Running again adds nothing.
+    assert not trade_jobs.publish_replay(spark, base, out)
+    assert published(spark, out, "candles", "topic string").count() == len(keys)
 
 
 def test_candle_table_is_partitioned_by_interval(spark):

@@ -68,21 +68,23 @@ def _partials_by_topic(x: DataFrame, key: Column, extra_group=()) -> DataFrame:
         F.min(key).alias("first_key"),
         F.max(key).alias("last_key"),
         F.max("event_ts").alias("max_event_ts"),
+        F.count("*").alias("trades"),
     )
 
 
-def aggregate_expanded(x: DataFrame) -> DataFrame:
+def aggregate_expanded(x: DataFrame, extra_group=()) -> DataFrame:
     """Partial candles from trades already expanded per interval.
 
     ``x`` holds ``symbol, interval, length_ms, window_start`` plus the trade
     columns.  Columns out: the candle key, ``length_ms``, open, high, low,
-    close, volume, ``max_event_ts`` and ``first_pos``/``last_pos`` structs
-    ``(ts, topic, offset, partition)``.
+    close, volume, ``max_event_ts``, ``trades`` (their number) and
+    ``first_pos``/``last_pos`` structs ``(ts, topic, offset, partition)``.
+    ``extra_group`` names columns that split a candle's trades further.
     """
-    by_topic = _partials_by_topic(x, O.packed_key(F.col("timestamp"), F.col("offset")))
+    by_topic = _partials_by_topic(x, O.packed_key(F.col("timestamp"), F.col("offset")), extra_group)
     first = O.arrival_struct(F.col("first_key"), F.col("topic"), F.col("partition"))
     last = O.arrival_struct(F.col("last_key"), F.col("topic"), F.col("partition"))
-    return merge_partials(by_topic.withColumn("first_pos", first).withColumn("last_pos", last))
+    return merge_partials(by_topic.withColumn("first_pos", first).withColumn("last_pos", last), [*GROUP, *extra_group])
 
 
 def candle_partials(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS) -> DataFrame:
@@ -107,6 +109,7 @@ def merge_partials(parts: DataFrame, group=GROUP) -> DataFrame:
     """
     first = F.struct(F.col("first_pos").alias("pos"), F.col("open").alias("price"))
     last = F.struct(F.col("last_pos").alias("pos"), F.col("close").alias("price"))
+    counted = ["trades"] if "trades" in parts.columns else []
     g = parts.groupBy(*group, "length_ms").agg(
         F.array_min(F.collect_list(first)).alias("_first"),
         F.max("high").alias("high"),
@@ -114,11 +117,12 @@ def merge_partials(parts: DataFrame, group=GROUP) -> DataFrame:
         F.array_max(F.collect_list(last)).alias("_last"),
         F.sum("volume").alias("volume"),
         F.max("max_event_ts").alias("max_event_ts"),
+        *([F.sum("trades").alias("trades")] if counted else []),
     )
     return g.select(
         *group, "length_ms",
         F.col("_first.price").alias("open"), "high", "low", F.col("_last.price").alias("close"), "volume",
-        F.col("_first.pos").alias("first_pos"), F.col("_last.pos").alias("last_pos"), "max_event_ts",
+        F.col("_first.pos").alias("first_pos"), F.col("_last.pos").alias("last_pos"), "max_event_ts", *counted,
     )
 
 

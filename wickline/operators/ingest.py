@@ -9,10 +9,13 @@ cut off, not JSON, or lack a ``data`` object are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import json as J
+from wickline.operators.running import numbered
 from wickline.sources.logs import TRADE_PREFIX
 
 FRAME_WIRE = f"stream variant, data variant, {J.CORRUPT} string"
@@ -66,3 +69,13 @@ def keep_subscribed(df: DataFrame, symbol_col: str, instruments: DataFrame) -> D
     return (df.withColumn("_sym", F.lower(F.col(symbol_col)))
             .join(subs, "_sym", "left_semi").drop("_sym"))
 
+
+def as_log_records(messages: DataFrame, order: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Messages (``topic, key, value, timestamp``) as records of a log that other jobs can read.
+
+    Every topic has one partition.  Its offsets count from 0 without gaps, by
+    timestamp and then ``order``.  ``keep`` names further columns that stay.
+    """
+    return numbered(messages, "offset", ["topic"], "timestamp", order).select(
+        "topic", F.lit(0).alias("partition"), "offset", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        "timestamp", F.lit(0).alias("timestampType"), *keep)

@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions import ordering as O
 from wickline.functions.intervals import STANDARD_INTERVALS, interval_ms
+from wickline.operators.candles import GROUP, aggregate_expanded, finish_candles, merge_partials
+from wickline.operators.running import running
 
 
 def _interval_specs(intervals: Iterable[str]) -> Column:
@@ -67,11 +69,9 @@ def thresholds(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
                    O.arrival_struct(F.col("_key"), F.col("topic"), F.col("partition")))
     per_k = per_topic.groupBy("interval", "k").agg(F.min(first).alias("first"),
                                                    F.max("_maxe").alias("max_event_ts"))
-    # Suffix minimum over k, per interval: one row per window index, a table
-    # bounded by the log's time span divided by the interval.
-    w = Window.partitionBy("interval").orderBy(F.col("k").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return per_k.select("interval", "k", F.min("first").over(w).alias("first_reaching"), "max_event_ts")
+    # Suffix minimum over k, per interval: one row per window index.
+    return running(per_k, "first", "k", "first_reaching", "min", ["interval"], descending=True).select(
+        "interval", "k", "first_reaching", "max_event_ts")
 
 
 def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
@@ -111,7 +111,7 @@ def watermark_before(trades: DataFrame, delay_ms: int = 100) -> DataFrame:
     holds more than one millisecond of arrivals:
 
     1. per millisecond block, the largest event time (one row per busy ms);
-    2. per second, a prefix over earlier seconds (one row per second), and
+    2. per second, a prefix over earlier seconds (block by block), and
        inside each second a prefix over its earlier milliseconds (at most
        1,000 rows per window);
     3. inside each millisecond, a window over the arrivals themselves.
@@ -121,9 +121,7 @@ def watermark_before(trades: DataFrame, delay_ms: int = 100) -> DataFrame:
          .withColumn("_sec", F.floor(us / F.lit(1_000_000)).cast("bigint")))
     per_ms = t.groupBy("_sec", "_ms").agg(F.max("event_ts").alias("_mmax"))
     per_sec = per_ms.groupBy("_sec").agg(F.max("_mmax").alias("_smax"))
-    before_sec = per_sec.select(
-        "_sec", F.max("_smax").over(Window.orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_sec"))
+    before_sec = running(per_sec, "_smax", "_sec", "_before_sec", "max", with_own=False).drop("_smax")
     in_sec = Window.partitionBy("_sec").orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
     before_ms = (per_ms.select("_sec", "_ms", F.max("_mmax").over(in_sec).alias("_before_ms_in_sec"))
                  .join(before_sec, "_sec", "left")
@@ -133,3 +131,17 @@ def watermark_before(trades: DataFrame, delay_ms: int = 100) -> DataFrame:
     t = t.join(before_ms, "_ms", "left").withColumn("_in_ms", F.max("event_ts").over(in_ms))
     m = F.greatest(F.col("_before_ms"), F.col("_in_ms"))
     return t.withColumn("watermark", m - F.lit(delay_ms)).drop("_ms", "_sec", "_before_ms", "_in_ms")
+
+
+def corrected_candles(trades: DataFrame, delay_ms: int = 100, thr: DataFrame | None = None) -> DataFrame:
+    """The candles that late trades belong to, as they are with them.
+
+    A window's late and its other trades each give a partial candle, and both
+    are merged.  Adds ``late_trades`` and ``published``: whether the window
+    had a candle without its late trades.
+    """
+    marked = mark_late(trades, delay_ms=delay_ms, thr=thr)
+    sides = aggregate_expanded(marked.withColumn("trades", F.lit(1)), ("late",))
+    counts = sides.groupBy(*GROUP).agg(F.sum(F.when(F.col("late"), F.col("trades"))).alias("late_trades"), F.bool_or(~F.col("late")).alias("published"))
+    affected = counts.where(F.col("late_trades").isNotNull())
+    return finish_candles(merge_partials(sides.drop("late")).join(affected, GROUP), ("late_trades", "published"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.operators.serving import normalize_symbol
+
 HOUR_MS = 3_600_000
 
 
@@ -98,3 +100,34 @@ def feed_quality(parsed: DataFrame) -> DataFrame:
             .select("topic", "hour", "records", "valid",
                     (F.col("records") - F.col("valid")).alias("rejected"),
                     (F.col("records") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("republished")))
+
+
+def market_overview(hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """Last price, change, high, low and volume of every symbol over the newest ``hours`` hours.
+
+    ``hourly`` has one candle per symbol and hour.  The day ends with the
+    newest hour of any symbol; symbols without a candle in it have no row.
+    """
+    newest = hourly.agg(F.max("window_start")).scalar()
+    day = hourly.where(F.col("window_start") > newest - hours * HOUR_MS).groupBy("symbol").agg(
+        F.min_by("open", "window_start").alias("open"), F.max_by("close", "window_start").alias("last"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"))
+    change = F.when(F.col("open") != 0, 100 * (F.col("last") - F.col("open")) / F.col("open"))
+    return day.select("symbol", "open", "last", change.alias("change_pct"), "high", "low", "volume")
+
+
+def unserved_symbols(watchlists: DataFrame, requests: DataFrame, views: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Symbols that users ask for but the feed is not subscribed to, with their demand.
+
+    Symbols are compared without surrounding white space and in upper case;
+    blank ones are ignored.  ``users`` counts the users whose watchlists name
+    the symbol, ``requests`` and ``views`` the rows that do.
+    """
+    named = lambda df, entries, *ids: df.select(F.explode(F.array_distinct(F.transform(entries, normalize_symbol))).alias("symbol"), *ids)
+    demand = (named(watchlists, F.col("symbols"), "user_id").distinct().withColumn("_in", F.lit("users"))
+              .unionByName(named(requests, F.col("symbols")).withColumn("_in", F.lit("requests")), allowMissingColumns=True)
+              .unionByName(named(views, F.array("symbol")).withColumn("_in", F.lit("views")), allowMissingColumns=True))
+    counts = demand.where("symbol <> ''").groupBy("symbol").agg(*(F.count_if(F.col("_in") == c).alias(c) for c in ("users", "requests", "views")))
+    listed = instruments.groupBy(normalize_symbol(F.col("symbol")).alias("symbol")).agg(F.coalesce(F.bool_or("subscribed"), F.lit(False)).alias("_served"))
+    return (counts.join(listed, "symbol", "left").where(~F.coalesce("_served", F.lit(False)))
+            .select("symbol", F.col("_served").isNotNull().alias("listed"), "users", "requests", "views"))

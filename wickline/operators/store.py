@@ -132,3 +132,13 @@ def encode_candles(candles: DataFrame) -> DataFrame:
     body = F.struct(*[F.col(c) for c in CANDLE_MEMBERS])
     return candles.select("topic", "partition", "offset",
                           F.to_json(body, {"ignoreNullFields": "false"}).alias("json"))
+
+
+def as_candle_messages(candles: DataFrame, *more: Column) -> DataFrame:
+    """Messages for the candle topics: ``topic, key, value`` (JSON text), and columns of your own."""
+    body = F.struct(*[F.col(c) for c in CANDLE_MEMBERS])
+    return candles.select(
+        F.concat(F.lit("candles."), F.col("interval")).alias("topic"),
+        F.col("symbol").cast("binary").alias("key"),
+        F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"), *more,
+    )

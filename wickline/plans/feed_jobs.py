@@ -35,6 +35,13 @@ def route_trades(spark: SparkSession, base: str) -> DataFrame:
                          F.col("payload").cast("binary").alias("value"))
 
 
+def subscribed_records(spark: SparkSession, base: str) -> DataFrame:
+    """Trade frames of subscribed symbols as records of the trade log, with the frame each came in."""
+    kept = G.keep_subscribed(G.route(G.unwrap(frames(spark, base))), "symbol", table(spark, base, "instruments"))
+    messages = kept.select("topic", F.col("symbol").alias("key"), F.col("payload").alias("value"), F.col("received_at").alias("timestamp"), "conn_id", "frame_no")
+    return G.as_log_records(messages, ["conn_id", "frame_no"], ["conn_id", "frame_no"])
+
+
 def ingest_trade_feed(spark: SparkSession, base: str) -> DataFrame:
     """Trade frames of subscribed symbols as keyed trade-log records."""
     routed = G.route(G.unwrap(frames(spark, base)))

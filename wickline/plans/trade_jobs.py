@@ -13,9 +13,12 @@ from wickline.functions.intervals import interval_ms, window_start
 from wickline.operators import candles as C
 from wickline.operators import decode as D
 from wickline.operators import lateness as L
+from wickline.operators.gaps import candle_gaps as find_gaps
 from wickline.operators.serving import latest_n
-from wickline.session import cut_lineage
+from wickline.operators.store import as_candle_messages
+from wickline.session import cut_lineage, staged
 from wickline.plans.tables import log_table
+from wickline.sources.publications import publish
 
 HISTORY_CANDLES = 150
 
@@ -66,7 +69,7 @@ def merge_candles(spark: SparkSession, base: str) -> DataFrame:
 
 def late_trades(spark: SparkSession, base: str, delay_ms: int = 100) -> DataFrame:
     """Per interval, the trades a watermark replay drops, with the watermark they met."""
-    t = trades(spark, base)
+    t = staged(trades(spark, base), "trades")
     late = L.mark_late(t, delay_ms=delay_ms).where(F.col("late"))
     # The watermark value is needed only for the late rows; attach it by key.
     wm = L.watermark_before(t, delay_ms).select("topic", "partition", "offset", "watermark")
@@ -76,21 +79,21 @@ def late_trades(spark: SparkSession, base: str, delay_ms: int = 100) -> DataFram
 
 def late_trade_counts(spark: SparkSession, base: str, delay_ms: int = 100) -> DataFrame:
     """Per symbol and interval: all valid trades and those a watermark replay drops."""
-    marked = L.mark_late(trades(spark, base), delay_ms=delay_ms)
+    marked = L.mark_late(staged(trades(spark, base), "trades"), delay_ms=delay_ms)
     return marked.groupBy("symbol", "interval").agg(
         F.count(F.lit(1)).alias("trades"),
         F.count(F.when(F.col("late"), 1)).alias("late"),
     )
 
 
-def replay_candles(spark: SparkSession, base: str, delay_ms: int = 100) -> DataFrame:
-    """Closed 1s, 1m and 1h candles as a watermarked stream emits them.
+def replay(t: DataFrame, delay_ms: int = 100) -> DataFrame:
+    """Closed candles of decoded trades as a watermarked stream emits them.
 
     Late trades are dropped per interval; a window is returned when it holds
     an on-time trade and the final watermark (``max(event_ts) - delay``) has
     passed its end.
     """
-    t = trades(spark, base)
+    t = staged(t, "trades")
     thr = cut_lineage(L.thresholds(t, delay_ms=delay_ms))
     marked = L.mark_late(t, delay_ms=delay_ms, thr=thr)
     # The thresholds table is written once; its maximum event time is the
@@ -100,19 +103,37 @@ def replay_candles(spark: SparkSession, base: str, delay_ms: int = 100) -> DataF
     return C.replay_aggregate(on_time).where(F.col("window_end") <= wm)
 
 
-def publish_replay(spark: SparkSession, base: str, out: str, delay_ms: int = 100) -> None:
-    """Run the replay as a batch job: closed candles published once per
-    window as nine-member JSON to ``candles.<interval>`` (keyed by symbol)
-    under ``out/log``, rejected trade messages set aside under
-    ``out/quarantine``.  Both folders are replaced whole, so a re-run after a
-    failure neither loses nor repeats a candle.
+def replay_candles(spark: SparkSession, base: str, delay_ms: int = 100) -> DataFrame:
+    """Closed 1s, 1m and 1h candles of the trade log, without its late trades."""
+    return replay(trades(spark, base), delay_ms)
+
+
+def correct_late_candles(spark: SparkSession, base: str, delay_ms: int = 100) -> DataFrame:
+    """The closed candles that late trades left incomplete or unpublished, with all their trades.
+
+    Put over the candles of ``replay_candles``, they give ``closed_candles``.
+    """
+    t = staged(trades(spark, base), "trades")
+    return L.corrected_candles(t, delay_ms, cut_lineage(L.thresholds(t, delay_ms=delay_ms)))
+
+
+def candle_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """The runs of windows without a trade in every candle series, and how much of each was silent everywhere."""
+    return find_gaps(trades(spark, base))
+
+
+def publish_replay(spark: SparkSession, base: str, out: str, run: str = "replay", delay_ms: int = 100) -> bool:
+    """Publish the replayed candles as messages, and set rejected trade messages aside, in one commit.
+
+    ``candles`` under ``out`` then has each closed candle once, as nine-member
+    JSON for ``candles.<interval>`` keyed by symbol, and ``quarantine`` the
+    rejects.  A run that was stopped has published neither; False if this run
+    has published before.
     """
-    import os
+    rejects = D.trade_rejects(log_table(spark, base, "trade_log"))
+    return publish(spark, out, run, {"candles": as_candle_messages(replay_candles(spark, base, delay_ms)), "quarantine": rejects})
 
-    from wickline.sources.sinks import write_log, write_quarantine
-    from wickline.streaming.candle_stream import as_candle_messages
 
-    log = log_table(spark, base, "trade_log")
-    write_quarantine(D.trade_rejects(log), os.path.join(out, "quarantine"), mode="overwrite")
-    write_log(as_candle_messages(replay_candles(spark, base, delay_ms)), os.path.join(out, "log"),
-              mode="overwrite")
+def publish_corrections(spark: SparkSession, base: str, out: str, run: str = "corrections", delay_ms: int = 100) -> bool:
+    """Publish the corrected candles behind the replayed ones."""
+    return publish(spark, out, run, {"candles": as_candle_messages(correct_late_candles(spark, base, delay_ms))})

@@ -69,3 +69,13 @@ def cut_lineage(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def staged(df, name: str):
+    """Write ``df`` as a table in the shared checkpoint folder and read it back.
+
+    Like ``cut_lineage``, for tables of which the passes read a few columns.
+    """
+    path = new_checkpoint_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

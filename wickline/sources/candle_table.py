@@ -37,12 +37,12 @@ def bucket_of(symbol: Column, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
 
-def versions(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the complete versions, oldest first."""
+def versions(spark: SparkSession, folder: str, complete: bool = True) -> list[str]:
+    """Names of the versions, oldest first; with ``complete=False`` also those of merges that were stopped."""
     files, path = file_system(spark, folder)
     root = path(f"{folder}/versions")
     names = [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
-    return sorted(n for n in names if files.exists(path(f"{folder}/versions/{n}/_SUCCESS")))
+    return sorted(n for n in names if not complete or files.exists(path(f"{folder}/versions/{n}/_SUCCESS")))
 
 
 def parts(spark: SparkSession, folder: str, version: str | None = None) -> list:
@@ -79,7 +79,7 @@ def merge_candles(candles: DataFrame, folder: str) -> str | None:
     touched = {(r[0], r[1]) for r in new.select("interval", bucket_of(F.col("symbol"))).distinct().collect()}
     if not touched:
         return None
-    names, before = versions(spark, folder), parts(spark, folder)
+    names, before = versions(spark, folder, complete=False), parts(spark, folder)
     old = _read(spark, folder, [p for p in before if (p.interval, p.bucket) in touched])
     merged = apply_retention(keep_first_write(old.unionByName(new), keep=("timestamp", "topic", "partition"))).select(*COLUMNS)
     merge = uuid.uuid4().hex

@@ -65,7 +65,24 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, pattern: str,
     return r.load()
 
 
-def tail_candles(spark: SparkSession, bootstrap: str) -> DataFrame:
+def offsets_before(log: DataFrame, time: Column) -> DataFrame:
+    """``topic, partition, last``: the largest offset that each partition had at a time.
+
+    Partitions without an earlier record have no row.
+    """
+    return log.where(F.col("timestamp") < time).groupBy("topic", "partition").agg(F.max("offset").alias("last"))
+
+
+def tail(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records behind ``starts`` (``topic, partition, last``), from a table or a stream.
+
+    Other partitions are read from their beginning.
+    """
+    return (records.join(F.broadcast(starts), ["topic", "partition"], "left")
+            .where(F.col("last").isNull() | (F.col("offset") > F.col("last"))).drop("last"))
+
+
+def tail_kafka_candles(spark: SparkSession, bootstrap: str) -> DataFrame:
     """Follow new candle messages of every interval from the latest offset."""
     return read_kafka_stream(spark, bootstrap, r"candles\..*", starting="latest")
 

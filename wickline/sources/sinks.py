@@ -1,9 +1,7 @@
-"""Table sinks: candle tables, field stores and quarantine tables.
+"""Sinks: candles as a folder partitioned by interval, and Kafka topics.
 
-Batch writers produce Parquet folders partitioned by interval, so readers
-that ask for one interval prune the others.  A job's output folder is
-replaced whole (``overwrite``), which makes a re-run after a failure
-idempotent.
+Readers that ask for one interval prune the others.  The folder is replaced
+whole (``overwrite``), which makes a re-run after a failure idempotent.
 """
 
 from __future__ import annotations
@@ -18,23 +16,6 @@ def write_candles(candles: DataFrame, path: str, mode: str = "overwrite") -> Non
      .write.mode(mode).partitionBy("interval").parquet(path))
 
 
-def write_field_store(samples: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Field samples partitioned by interval, sorted by series and window."""
-    (samples.repartition("interval", "symbol")
-     .sortWithinPartitions("symbol", "field", "window_start")
-     .write.mode(mode).partitionBy("interval").parquet(path))
-
-
-def write_quarantine(rejects: DataFrame, path: str, mode: str = "append") -> None:
-    """Rejected messages with their reason, appended for later inspection."""
-    rejects.write.mode(mode).partitionBy("reason").parquet(path)
-
-
-def write_log(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Kafka-shaped records (``topic, key, value``) as a file log, one folder per topic."""
-    records.write.mode(mode).partitionBy("topic").parquet(path)
-
-
 def kafka_sink_options(bootstrap: str, checkpoint: str) -> dict:
     """Options for writing ``topic, key, value`` records to Kafka from a stream."""
     return {"kafka.bootstrap.servers": bootstrap, "checkpointLocation": checkpoint}
