@@ -32,11 +32,13 @@ def test_top_n_per_series_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in p
 
 
-def test_late_trade_replay_has_no_single_partition_window_over_trades(spark):
+def test_late_trades_are_found_without_a_window_over_the_whole_log(spark):
     p = plan(trade_jobs.late_trade_counts(spark, data_dir("sf0.001")))
-    # The only unpartitioned window is over the per-window-index table,
-    # which sits behind an aggregate, never directly over trades.
-    assert "SinglePartition" not in p or "HashAggregate" in p
+    windows = [line for line in p.splitlines() if "Window [" in line]
+    # Each window is over parts of an interval, or over one row for each part.
+    assert len(windows) == 2
+    assert all("_block" in line for line in windows)
+    assert "SinglePartition" not in p
 
 
 def test_store_reads_only_the_log_columns_it_needs(spark):

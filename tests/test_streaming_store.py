@@ -107,7 +107,7 @@ def test_earlier_publication_wins_across_batches(spark):
     assert [r.close for r in state.collect()] == [1.0]
 
 
-def test_live_candle_survives_a_misdated_trade_and_uri_paths(spark):
+def test_live_candles_take_every_trade_and_uri_paths(spark):
     columns = LOG_SCHEMA.fieldNames()
     run = "file://" + new_checkpoint_path(spark, "test-latest")
     # Three batches of one trade each; the second has nanoseconds for its event time.
@@ -115,11 +115,14 @@ def test_live_candle_survives_a_misdated_trade_and_uri_paths(spark):
         record = dict(zip(["topic", "partition", "offset", "timestamp", "key", "value"], trade(i, event_ts, price)))
         rows = spark.createDataFrame([tuple(record.get(c) for c in columns)], LOG_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(f"{run}/log")
-        start_latest_candles(CS.trade_events(CS.read_landed(spark, f"{run}/log")), f"{run}/table", f"{run}/ckpt").awaitTermination()
+        start_latest_candles(CS.decoded_trades(CS.read_landed(spark, f"{run}/log")), f"{run}/table", f"{run}/ckpt").awaitTermination()
+    # Its window is the newest; the job sets no watermark that it could spoil.
     got = {r.interval: (r.open, r.high, r.close, r.volume) for r in read_latest(spark, f"{run}/table").collect()}
-    assert got == {i: (5.0, 7.0, 7.0, 2.0) for i in STANDARD_INTERVALS}
-    aside = CS.misdated_trades(spark.read.parquet(f"{run}/log")).collect()
-    assert [(r.offset, r.reason) for r in aside] == [(1, "time_out_of_range")]
+    assert got == {i: (9.0, 9.0, 9.0, 1.0) for i in STANDARD_INTERVALS}
+    # Jobs with a watermark set it aside instead.
+    log = spark.read.parquet(f"{run}/log")
+    assert [(r.offset, r.reason) for r in CS.set_aside(log).collect()] == [(1, "time_out_of_range")]
+    assert sorted(r.offset for r in CS.trade_events(log).collect()) == [0, 2]
 
 
 def test_event_times_at_the_end_of_the_range_have_no_candle(spark):

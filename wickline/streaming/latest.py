@@ -36,7 +36,7 @@ def start_latest_candles(trades: DataFrame, table_dir: str, checkpoint: str,
     """Maintain the newest-window candle table from a stream of decoded trades."""
 
     def step(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return merge_newest(current, candle_partials(batch.drop("event_time"), intervals))
+        return merge_newest(current, candle_partials(batch, intervals).select(*STATE_COLUMNS))
 
     return maintain(trades, table_dir, checkpoint, step, available_now)
 
