@@ -101,14 +101,26 @@ def test_quality_rules_count_and_reject(spark):
     assert tuple(got.loc[82, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]]) == (0, 0, 0, 0, 0)
 
 
-def test_all_documents_labelled_good_are_the_target(spark, tmp_path):
+def test_ratios_equal_plain_counts(spark, tmp_path):
     rng = random.Random(12)
-    docs = documents(spark, [invented(rng, 12) for _ in range(2300)])
+    texts = [invented(rng, rng.randint(0, 12)) for _ in range(600)] + ["solo", None, "", "ka lo " * 20_000]
+    docs = documents(spark, texts + texts[:1])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    docs.selectExpr("doc_id", "cast(doc_id < 2200 as int) quality", "0 toxic").write.parquet(f"{tmp_path}/labels.parquet")
-    got = queries.score_quality_rules(spark, str(tmp_path)).orderBy("doc_id").toPandas()
-    want = ngram_rules.quality_rules(docs, docs.where("doc_id < 2200")).orderBy("doc_id").toPandas()
-    assert got.ratio.tolist() == pytest.approx(want.ratio.tolist(), abs=1e-12)
+    docs.selectExpr("doc_id", "cast(doc_id % 3 = 0 as int) quality", "0 toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.doc_id: r.ratio for r in queries.score_quality_rules(spark, str(tmp_path)).collect()}
+    pairs = [list(zip((t or "").split(), (t or "").split()[1:])) for t in texts + texts[:1]]
+    known = sorted({p for pair in pairs for p in pair})
+    table = spark.createDataFrame([(list(p),) for p in known], "pair array<string>")
+    bucket = {tuple(r.pair): r.b[0] for r in table.select("pair", ngram_rules.ngram_buckets(F.col("pair"), 1 << 14).alias("b")).collect()}
+    trusted, every = np.ones(1 << 14), np.ones(1 << 14)
+    for i, found in enumerate(pairs):
+        for p in found:
+            every[bucket[p]] += 1
+            trusted[bucket[p]] += i % 3 == 0
+    weights = np.log(trusted / trusted.sum()) - np.log(every / every.sum())
+    for i, found in enumerate(pairs):
+        assert got[i] == pytest.approx(np.mean([weights[bucket[p]] for p in found]) if found else 0, abs=1e-9)
+    assert ngram_rules.quality_rules(docs.limit(0), docs).count() == 0
 
 
 def test_near_duplicate_groups_equal_brute_force(spark):

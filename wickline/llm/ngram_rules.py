@@ -9,7 +9,8 @@ the text is as target text.  Texts below a fixed threshold are rejected, so
 the verdict on a text never depends on chance.
 
 Everything is DataFrame work.  The bucket table has a fixed size and is read
-as a scalar subquery; texts are neither shuffled nor joined.
+as a scalar subquery; texts are neither shuffled nor joined, only their
+buckets are.
 """
 
 from __future__ import annotations
@@ -24,28 +25,32 @@ SYMBOLS = "#*$%&|<>"
 
 
 def ngram_buckets(tokens: Column, buckets: int) -> Column:
-    """Bucket of every word with the word after it; null for the last word, which has none."""
-    ends = F.transform(tokens, lambda w: F.xxhash64(F.right(w, F.lit(3))))
-    return F.zip_with(ends, F.slice(ends, 2, 1 << 30), lambda a, b: F.shiftright(a, 20).bitwiseXOR(b).bitwiseAND(F.lit(buckets - 1)).cast("int"))
+    """Bucket of every word with the word after it, one fewer than there are words."""
+    pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
+    return F.zip_with(F.slice(tokens, F.lit(1), pairs), F.slice(tokens, F.lit(2), pairs),
+                      lambda a, b: F.hash(F.substring(a, -3, 3), F.substring(b, -3, 3)).bitwiseAND(F.lit(buckets - 1)))
 
 
-def bucket_counts(texts: DataFrame, text: str, buckets: int) -> DataFrame:
-    """How many n-grams of all texts fall into each bucket: ``bucket, n``."""
-    return (texts.select(F.explode(ngram_buckets(words(F.col(text)), buckets)).alias("bucket")).where("bucket is not null")
-            .groupBy("bucket").agg(F.count("*").alias("n")))
+def bucket_counts(docs: DataFrame, trusted: DataFrame, id: str, text: str, buckets: int) -> DataFrame:
+    """``bucket, t, r``: how many n-grams of the trusted and of all texts fall into each bucket.
+
+    ``trusted`` holds the ids of trusted texts.  Only ids and buckets meet
+    them; the texts stay where they are read.
+    """
+    grams = docs.select(id, ngram_buckets(words(F.col(text)), buckets).cast("array<smallint>" if buckets <= 1 << 15 else "array<int>").alias("_grams"))
+    ids = trusted.select(id).distinct().withColumn("_trusted", F.lit(True))
+    return (grams.join(ids.hint("shuffle_hash"), id, "left").select("_trusted", F.explode("_grams").alias("bucket"))
+            .groupBy(F.col("bucket").cast("int").alias("bucket")).agg(F.count("_trusted").alias("t"), F.count("*").alias("r")))
 
 
-def log_ratios(target: DataFrame, raw: DataFrame, text: str, buckets: int) -> DataFrame:
-    """One row with ``weights``: per bucket, the log of its share in ``target`` over its share in ``raw``.
+def log_ratios(counts: DataFrame, buckets: int) -> DataFrame:
+    """One row with ``weights``: per bucket, the log of its share in trusted texts over its share in all.
 
     One is added to every count, so that unseen buckets stay finite.
     """
-    spark = raw.sparkSession
-    both = (spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-            .join(bucket_counts(target, text, buckets).withColumnRenamed("n", "t"), "bucket", "left")
-            .join(bucket_counts(raw, text, buckets).withColumnRenamed("n", "r"), "bucket", "left").na.fill(0))
-    one = both.agg(F.sort_array(F.collect_list(F.struct("bucket", (F.col("t") + 1).alias("t"), (F.col("r") + 1).alias("r")))).alias("b"),
-                   F.log(F.sum("t") + buckets).alias("t"), F.log(F.sum("r") + buckets).alias("r"))
+    every = counts.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
+    one = every.agg(F.sort_array(F.collect_list(F.struct("bucket", (F.col("t") + 1).alias("t"), (F.col("r") + 1).alias("r")))).alias("b"),
+                    F.log(F.sum("t") + buckets).alias("t"), F.log(F.sum("r") + buckets).alias("r"))
     return one.select(F.transform("b", lambda x: F.log(x["t"]) - F.log(x["r"]) - F.col("t") + F.col("r")).alias("weights"))
 
 
@@ -85,21 +90,22 @@ def text_statistics(docs: DataFrame, text: str, width: int = 5) -> DataFrame:
     }).drop("_hashes", "_runs", "_sorted", "_starts")
 
 
-def quality_rules(docs: DataFrame, target: DataFrame, text: str = "text", buckets: int = 1 << 14,
+def quality_rules(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text", buckets: int = 1 << 14,
                   threshold: float = -0.25, min_words: int = 10, repeat_percent: int = 20) -> DataFrame:
     """Add base statistics, ``ratio``, ``base_failed`` and ``kept`` to every row of ``docs``.
 
-    ``target`` holds trusted texts in its column ``text``.  ``ratio`` is the
-    mean log-likelihood ratio of the text's n-grams, 0 for a text without any.
+    ``trusted`` holds the ids of the texts that make up the target corpus.
+    ``ratio`` is the mean log-likelihood ratio of the text's n-grams, 0 for a
+    text without any.
     ``base_failed`` marks texts of fewer than ``min_words`` words, or with more
     than ``repeat_percent`` percent of their words in repeated stretches.
     ``kept`` holds if the base rules pass and ``ratio`` reaches ``threshold``.
     Rows are judged one by one: repeated rows get equal results, null texts
     fail the base rules, other columns stay (those of the added names are
-    replaced), and an empty table gives an empty one.  ``buckets`` is a power
+    replaced), whole texts count, and an empty table gives an empty one.  ``buckets`` is a power
     of two.
     """
-    weights = log_ratios(target, docs, text, buckets).scalar()
+    weights = log_ratios(bucket_counts(docs, trusted, id, text, buckets), buckets).scalar()
     docs = text_statistics(docs, text).withColumn("_buckets", ngram_buckets(F.col("_words"), buckets)).withColumn("_weights", weights)
     total = F.aggregate("_buckets", F.lit(0.0), lambda a, b: a + F.coalesce(F.get("_weights", b), F.lit(0.0)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))

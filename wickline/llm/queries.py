@@ -35,7 +35,7 @@ def score_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     The trusted target corpus is all documents labelled good.
     """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    good = docs.join(read(spark, folder, "labels").where(F.col("quality").cast("int") == 1), "doc_id", "left_semi")
+    good = read(spark, folder, "labels").where(F.col("quality").cast("int") == 1)
     return quality_rules(docs, good).drop("text")
 
 

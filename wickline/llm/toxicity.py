@@ -8,6 +8,8 @@ is often insulted in the labelled texts therefore gains no weight of its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -98,9 +100,18 @@ def fit(texts: list[str], labels: np.ndarray, terms: tuple[tuple[str, ...], ...]
 
 
 def fit_sample(sample: DataFrame, text: str = "text", label: str = "_label", **options) -> dict[str, float]:
-    """Fit on a bounded labelled sample; see ``common.labelled_sample``."""
-    rows = sample.select(F.coalesce(text, F.lit("")).alias("t"), F.col(label).alias("y")).toPandas()
-    return fit(rows["t"].tolist(), rows["y"].to_numpy(dtype=float), **options)
+    """Fit on a bounded labelled sample; see ``common.labelled_sample``.
+
+    One task fits the whole sample, in an order of its own, so neither the
+    driver's memory nor the layout of the files matters.
+    """
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((t, y) for batch in batches for t, y in zip(batch["t"].to_pylist(), batch["y"].to_pylist(), strict=True))
+        model = fit([t for t, _ in rows], np.array([y for _, y in rows], dtype=float), **options)
+        yield pa.RecordBatch.from_pydict({"feature": list(model), "weight": list(model.values())})
+
+    rows = sample.select(F.coalesce(text, F.lit("")).alias("t"), F.col(label).cast("double").alias("y")).repartition(1)
+    return {r.feature: r.weight for r in rows.mapInArrow(fitted, "feature string, weight double").collect()} or fit([], np.zeros(0), **options)
 
 
 def toxicity_score(docs: DataFrame, model: dict[str, float], text: str = "text") -> DataFrame:
