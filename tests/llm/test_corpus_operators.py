@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -233,6 +234,28 @@ def test_parts_beside_the_densest_section_stay():
     assert page_text.main_text(page).split("\n") == [*long[:5], "A heading", long[5], *items]
 
 
+def test_text_with_names_of_page_parts_stays():
+    rng = random.Random(13)
+    one, two, three = (invented(rng, 30) for _ in range(3))
+    marked = [f'<p id="search-algorithms">{two}</p>', f'<div class="login-guide">{two}</div>', f'<h2 class="header">{two}</h2>',
+              f"<p data-x=don't>{two}</p>", f'<p title="5" tall">{two}</p>', f"<p class=lead title='a > b'>{two}</p>"]
+    for part in marked:
+        for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+            assert page_text.main_text(f"<body>{start}<p>{one}</p>{part}<p>{three}</p>{end}") == f"{one}\n{two}\n{three}", part
+    gone = ["<div class=ad>Buy</div>", "<div class='ad-banner'>Buy now</div>", "<div class=related-posts><a href=x>More</a></div>", "<ul class=site-menu><li><a href=x>Home</a></ul>"]
+    for part in gone:
+        assert page_text.main_text(f"<body><div><p>{one}</p>{part}<p>{three}</p></div>") == f"{one}\n{three}", part
+
+
+def test_odd_pages_take_time_in_proportion_to_their_size():
+    began = time.monotonic()
+    for page, text in (("<div>" * 100_000 + "deep", "deep"), ("<script " * 100_000, None), ("<p>a<script>" * 50_000, "a"), ("<div></b>" * 80_000 + "x", "x"),
+                       ("a<!-- b", "a"), ("<p>a</p><script>var b = 1", "a"), ("<a b='" * 100_000, None), ("<b>" * 50_000 + "<p>x" * 50_000, None)):
+        got = page_text.main_text(page)
+        assert text is None or got == text
+    assert time.monotonic() - began < 60
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(400, 8)).astype(np.float32).round(3)

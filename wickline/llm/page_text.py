@@ -16,12 +16,15 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+#: Quotes matter only behind an equals sign, as in browsers; no part is ever tried twice.
+_REST = r"(?>[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+"
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title)\b{_REST}>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)({_REST})>|<[!?][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,6 +38,10 @@ OTHER_WORDS = set("ad ads advert adverts advertisement sponsor sponsored promo b
 #: Those of the words that name texts of their own beside the main one, however long these are.
 BESIDE_WORDS = set("related recommended comment comments disqus reply replies".split())
 
+#: Those that name parts of a page's frame; a heading or paragraph that carries one is still text.
+FRAME_WORDS = set("nav navbar navigation menu breadcrumb breadcrumbs sidebar header footer masthead toolbar pagination pager login search widget".split())
+TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th figcaption caption".split())
+
 #: Elements that a start tag ends, as HTML's optional end tags have it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table article section div main aside nav body td th blockquote".split())
@@ -43,16 +50,22 @@ SCOPES = set("ul ol dl table article section div main aside nav body td th block
 class Node:
     """An element with its text and child nodes in order, and the counts of its subtree."""
 
-    __slots__ = ("tag", "parts", "other", "chars", "tags", "link_chars", "link_tags", "density", "sum", "parent")
+    __slots__ = ("tag", "parts", "other", "chars", "tags", "link_chars", "link_tags", "density", "sum", "parent", "article")
 
     def __init__(self, tag: str, parent: Node | None, other: str = ""):
         self.tag, self.parent, self.other, self.parts = tag, parent, other, []
+        # The outermost article or main element around a node, itself included.
+        self.article = parent.article if parent is not None and parent.article else self if tag in ("article", "main") else None
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
 def _other(tag: str, attributes: str, inside_article: bool) -> str:
-    """What says that an element is not the page's text: its "role", a word for a text "beside" it, or another "word"; else empty."""
+    """What says that an element is not the page's text, else empty.
+
+    Its "role"; a "word" of its class or id, or one for texts "beside" the main
+    one; or a "hint", a name of which only a part is such a word.
+    """
     if tag in OTHER_TAGS:
         return "" if tag == "header" and inside_article else "role"
     found = ""
@@ -62,27 +75,38 @@ def _other(tag: str, attributes: str, inside_article: bool) -> str:
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in OTHER_ROLES:
             return "role"
-        if name in ("class", "id") and tag not in ("body", "html", "article", "main") and (words := OTHER_WORDS & set(re.split(r"[\s_-]+", value))):
-            found = "beside" if found == "beside" or words & BESIDE_WORDS else "word"
+        if name in ("class", "id") and tag not in ("body", "html", "article", "main"):
+            for whole in value.split():
+                words = [w for w in re.split("[_-]+", whole) if w]
+                known = OTHER_WORDS - FRAME_WORDS if tag in TEXT_TAGS else OTHER_WORDS
+                if words and words[0] in BESIDE_WORDS:
+                    found = "beside"
+                elif found != "beside" and words and known.issuperset(words):
+                    found = "word"
+                elif not found and not known.isdisjoint(words):
+                    found = "hint"
     return found
 
 
 def _reopen(root: Node) -> None:
-    """Clear the mark of wrappers around the page's content.
+    """Clear the mark of parts that hold the page's content.
 
-    These hold the main element, the only articles, or, if just a word of a
-    class or id speaks against them, most of the page's text outside links.
+    These are wrappers around the main element or the only articles, those
+    with most of the page's text outside links if just a word of a class or id
+    speaks against them, and those with just a hint against them whose own text
+    lies mostly outside links.
     """
     nodes = [root]
     for node in nodes:
         nodes.extend(p for p in node.parts if isinstance(p, Node))
     if not any(n.other for n in nodes):
         return
-    plain, inside = {}, {}
+    plain, every, inside = {}, {}, {}
     for node in reversed(nodes):
         below = [p for p in node.parts if isinstance(p, Node)]
         own = sum(len(p) - sum(map(p.count, " \n\t\r")) for p in node.parts if isinstance(p, str))
         plain[id(node)] = 0 if node.tag == "a" else own + sum(plain[id(p)] for p in below)
+        every[id(node)] = own + sum(every[id(p)] for p in below)
         inside[id(node)] = {p.tag for p in below if p.tag in ("article", "main")}.union(*(inside[id(p)] for p in below))
     found = any(n.tag in ("article", "main") for n in _nodes(root))
     waiting = [root]
@@ -90,47 +114,62 @@ def _reopen(root: Node) -> None:
         for part in node.parts:
             if isinstance(part, Node):
                 tags = inside[id(part)]
-                if part.other and ("main" in tags or tags and not found and part.other != "beside" or part.other == "word" and 2 * plain[id(part)] > plain[id(root)]):
+                if part.other and ("main" in tags or tags and not found and part.other != "beside" or part.other in ("word", "hint") and 2 * plain[id(part)] > plain[id(root)]
+                                   or part.other == "hint" and 2 * plain[id(part)] > every[id(part)]):
                     part.other = ""
                 if not part.other:
                     waiting.append(part)
 
 
 def parse(source: str) -> Node:
-    """The page's tree; unclosed and stray tags are mended as browsers do."""
+    """The page's tree; unclosed and stray tags are mended as browsers do.
+
+    Takes time in proportion to the page, however deep its elements lie and
+    whatever is left open.
+    """
     root = node = Node("html", None)
-    at = 0
-    for m in TOKEN.finditer(source):
+    opened: Counter[str] = Counter()
+    at, end = 0, source.rfind(">") + 1  # no tag ends behind the last bracket
+
+    def close(upto: Node) -> None:
+        """Leave all elements inside ``upto``."""
+        nonlocal node
+        while node is not upto:
+            opened[node.tag] -= 1
+            node = node.parent
+
+    for m in TOKEN.finditer(source, 0, end):
         if m.start() > at:
             node.parts.append(source[at : m.start()])
         at = m.end()
+        if m[1] and at == end and not re.search(rf"</{m[1]}\s*>\Z", m[0], re.I) or m[0].startswith("<!--") and not m[0].endswith("-->"):
+            at = len(source)  # never closed, so it goes on to the end
         tag = (m[3] or "").lower()
         if not tag:
             continue
         if m[2]:
-            up = node
-            while up is not root and up.tag != tag:
-                up = up.parent
-            if up is not root:
-                node = up.parent
+            if opened[tag]:
+                up = node
+                while up.tag != tag:
+                    up = up.parent
+                close(up.parent)
             continue
         if tag in ("html", "body"):
             continue
-        ends = {"p"} if tag in BLOCKS and tag not in ENDS else ENDS.get(tag)
-        if ends:
+        ends = {"p"} if tag in BLOCKS and tag not in ENDS else ENDS.get(tag, ())
+        if any(opened[e] for e in ends):
             up = node
             while up is not root and up.tag not in ends and up.tag not in SCOPES:
                 up = up.parent
             while up is not root and up.tag in ends:
-                node = up = up.parent
-        inside = node
-        while inside is not None and inside.tag != "article":
-            inside = inside.parent
-        child = Node(tag, node, _other(tag, m[4], inside is not None))
+                close(up.parent)
+                up = node
+        child = Node(tag, node, _other(tag, m[4], node.article is not None and node.article.tag == "article"))
         node.parts.append(child)
         if tag not in VOID and not m[4].endswith("/"):
             node = child
-    node.parts.append(source[at:])
+            opened[tag] += 1
+    node.parts.append(source[at:].split("<!--")[0])
     _reopen(root)
     return root
 
@@ -178,42 +217,40 @@ def main_nodes(root: Node) -> list[Node]:
     if top.sum == 0:
         return [root]
 
-    def lifted(node: Node) -> Node:
-        """The article or main element around a node: a part of an article is never the whole of it."""
-        best = up = node
-        while up is not None:
-            best = up if up.tag in ("article", "main") else best
-            up = up.parent
-        return best
+    # A part of an article is never the whole of it.
+    chosen, above = set(), set()
+
+    def choose(node: Node) -> None:
+        node = node.article or node
+        chosen.add(id(node))
+        while node is not None and id(node) not in above:
+            above.add(id(node))
+            node = node.parent
 
-    chosen = {id(lifted(top))}
+    choose(top)
     waiting = [root]
     while waiting:  # other dense parts beside the chosen one
         node = waiting.pop()
         if id(node) in chosen:
             continue
-        parts = [p for p in node.parts if isinstance(p, Node) and not p.other]
-        if node is not root and node.density >= threshold and node.tag in BLOCKS and not any(id(n) in chosen for n in _nodes(node)):
-            chosen.add(id(lifted(node)))
+        if node is not root and node.density >= threshold and node.tag in BLOCKS and id(node) not in above:
+            choose(node)
         else:
-            waiting.extend(parts)
+            waiting.extend(p for p in node.parts if isinstance(p, Node) and not p.other)
     found = _in_order(root, chosen)
     return found if any(n.tag in ("article", "main") for n in nodes) else [_container(found)]
 
 
 def _container(nodes: list[Node]) -> Node:
-    """The smallest element that holds all of ``nodes``."""
-    def path(node: Node | None) -> list[Node]:
-        out = []
-        while node is not None:
-            out.append(node)
-            node = node.parent
-        return out[::-1]
-
-    common = path(nodes[0])
-    for node in nodes[1:]:
-        common = [a for a, b in zip(common, path(node)) if a is b]
-    return common[-1]
+    """The smallest element that holds all of ``nodes``, which are in page order."""
+    around, up = set(), nodes[0]
+    while up is not None:
+        around.add(id(up))
+        up = up.parent
+    up = nodes[-1]
+    while id(up) not in around:
+        up = up.parent
+    return up
 
 
 def _in_order(root: Node, chosen: set[int]) -> list[Node]:
@@ -265,7 +302,7 @@ def extract_pages(pages: DataFrame, source: str = "html", text: str = "text") ->
     """Add ``text``, the main text of every page, and its length ``n_chars`` in code points.
 
     Pages are read whole and one by one: repeated rows get equal results, null
-    and empty pages an empty text.  Other columns stay; own columns of these
+    and empty pages an empty text, and an empty table gives an empty one.  Other columns stay; own columns of these
     names are replaced.
     """
     @F.arrow_udf("string")
