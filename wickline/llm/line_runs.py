@@ -4,130 +4,209 @@ A run is repeated if each stretch of ``min_words`` words in it occurred
 earlier, so runs are found word by word: they may start and end anywhere in a
 sentence or line, in any script that parts words by white space.
 
-Comparing all stretches of a corpus would take a row a word.  So every stretch
-gets a mark first: the smallest hash among the groups of eight words inside it
-(winnowing).  It depends on nothing but the stretch's own words, so two equal
-stretches always share a mark, and neighbouring stretches mostly have the same
-one.  Only stretches whose mark occurs in more than one place are compared as a
-whole.  The first occurrence stays.
-
-Everything is DataFrame work; the texts are read once to mark them, once to
-compare those with shared marks, and once to take the runs out.
+Comparing all stretches of a corpus would take a row a word.  Winnowing gives
+fingerprints that need few rows and miss nothing:
+
+1. Every stretch has a mark, the smallest hash among the groups of eight words
+   inside it.  Equal stretches always share a mark, and neighbouring stretches
+   mostly have the same one; they make one row, a *span*.
+2. Spans are joined by their marks.  Where a whole span occurred earlier, it
+   goes as a whole.
+3. Spans with the same mark and other words around it hold the edges of runs.
+   Only these are compared stretch by stretch, which extends the match both
+   ways up to the last equal word.
+
+Words are hashed and cut out in Arrow batches; all comparing is DataFrame work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.common import BLANK, SOLID, words, written
+from wickline.llm.common import text_bytes, written
+from wickline.llm.shingles import SEPARATORS, batch_words, mix
+from wickline.llm.tokens import parts, word_spans
 
 #: Words in a group that is hashed for the marks, at most.
 GROUP = 8
 
+_BASE = 0x9E3779B97F4A7C15
+_SPANS = "array<struct<mark:bigint,span:bigint,first:int,last:int>>"
+_STRETCHES = "array<struct<run:bigint,at:int>>"
 
-def over_stretches(df: DataFrame, column: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """Replace each element of an array by ``combine`` over it and the ``width - 1`` elements behind it.
 
-    Stretches are put together from two shorter ones, which may overlap, so
-    the work grows with the logarithm of the width.  At the end of the array
-    the stretches are cut short.
-    """
-    have = 1
+class Stretches:
+    """Hashes of all stretches of a row of words, of any length, from running totals."""
+
+    def __init__(self, words: np.ndarray):
+        def powers(base: int) -> np.ndarray:
+            out = np.full(len(words) + 1, base, dtype=np.uint64)
+            out[0] = 1
+            return np.multiply.accumulate(out)
+
+        self.totals = np.append(np.uint64(0), np.cumsum(words * powers(_BASE)[:-1], dtype=np.uint64))
+        self.shifts = powers(pow(_BASE, -1, 1 << 64))
+
+    def hashes(self, first: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        """Hashes of the words from ``first`` up to ``end``, wherever they stand."""
+        return mix((self.totals[end] - self.totals[first]) * self.shifts[first])
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each element and the ``width - 1`` behind it; windows are cut short at the end."""
+    out, have = values.copy(), 1
     while have < width:
         step = min(have, width - have)
-        df = df.withColumn(column, F.zip_with(column, F.slice(column, step + 1, 1 << 30), lambda a, b: combine(a, b)))
+        out[:-step] = np.minimum(out[:-step], out[step:])
         have += step
-    return df
+    return out
+
+
+def counted(sizes: np.ndarray) -> np.ndarray:
+    """The numbers from 0 up to each size, one size after another."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def word_hashes(text: str) -> Column:
-    """The hashes of a text's words."""
-    return F.transform(words(F.col(text)), lambda w: F.xxhash64(w))
+def _lists(owner: np.ndarray, n: int, **fields: np.ndarray) -> pa.Array:
+    """A list of structs for each of ``n`` rows; ``owner`` names the row of each struct, in order."""
+    bounds = pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32())
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([pa.array(v) for v in fields.values()], list(fields)))
 
 
-def stretch_marks(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
-    """Marks of all stretches of ``min_words`` words: ``_id, _text, mark, first, last``.
+def marked_spans(column: pa.Array, min_words: int) -> pa.Array:
+    """The spans of each text: ``mark``, ``span`` (a hash of all its words) and its ``first`` and ``last`` stretch.
 
-    A row stands for the neighbouring stretches that begin at the words
-    ``first`` to ``last`` and have the same mark.
+    A span holds fewer stretches than a stretch has words.  Where a text has a
+    mark again, ``span`` also depends on the place, so that those spans are
+    compared stretch by stretch.
     """
     group = min(GROUP, min_words)
     reach = min_words - group + 1
-    marks = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), word_hashes(text).alias("_words"))
-    marks = marks.withColumn("_n", F.size("_words") - min_words + 1).where("_n > 0")
-    marks = over_stretches(over_stretches(marks, "_words", group, F.xxhash64), "_words", reach, F.least)
-    marks = marks.withColumn("_words", F.slice("_words", F.lit(1), F.col("_n")))
-    # One group of words marks at most ``reach`` stretches in a row; if a mark lasts longer, the group comes again.
-    marks = marks.withColumn("_at", F.filter(F.transform("_words", lambda m, i: F.when(
-        ~m.eqNullSafe(F.get("_words", i - 1)) | m.eqNullSafe(F.get("_words", i - reach)), i)), lambda i: i.isNotNull()))
-    marks = marks.select("_id", "_text", F.explode(F.transform("_at", lambda i, k: F.struct(
-        F.get("_words", i).alias("mark"), i.alias("first"), (F.coalesce(F.get("_at", k + 1), F.col("_n")) - 1).alias("last")))).alias("m"))
-    return marks.select("_id", "_text", "m.*")
+    words, begins = batch_words(*text_bytes(column))
+    sizes = np.maximum(0, np.diff(begins) - min_words + 1)
+    owner, at = np.repeat(np.arange(len(sizes)), sizes), counted(sizes)
+    place = at + np.repeat(begins[:-1], sizes)
+    stretches = Stretches(words)
+    groups = stretches.hashes(slice(0, max(0, len(words) - group + 1)), slice(group, None))
+    marks = window_minima(groups, reach)[place]
+
+    new = np.ones(len(marks), dtype=bool)
+    new[1:] = (marks[1:] != marks[:-1]) | (owner[1:] != owner[:-1])
+    starts = np.flatnonzero(new)
+    new |= counted(np.diff(np.append(starts, len(marks)))) % reach == 0
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(marks))[: len(starts)] - 1
+    mark, text, first = marks[starts], owner[starts], at[starts]
+    span = stretches.hashes(place[starts], place[ends] + min_words)
+    order = np.lexsort((mark, text))
+    same = (mark[order[1:]] == mark[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+    again = np.union1d(order[1:][same], order[:-1][same])
+    span[again] = mix(span[again] + first[again].astype(np.uint64) + np.uint64(1))
+    return _lists(text, len(sizes), mark=mark.view(np.int64), span=span.view(np.int64), first=first.astype(np.int32), last=at[ends].astype(np.int32))
+
+
+def _ranges(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first and last of every element of a column of lists of ``first`` and ``last``."""
+    flat = column.flatten()
+    sizes = column.value_lengths().fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(column)), sizes), *(flat.field(f).to_numpy().astype(np.int64) for f in ("first", "last"))
+
+
+def single_stretches(column: pa.Array, ranges: pa.Array, min_words: int) -> pa.Array:
+    """Hash and place of every stretch in the given ranges of each text."""
+    words, begins = batch_words(*text_bytes(column))
+    row, first, last = _ranges(ranges)
+    sizes = last - first + 1
+    owner, at = np.repeat(row, sizes), np.repeat(first, sizes) + counted(sizes)
+    place = at + begins[owner]
+    return _lists(owner, len(column), run=Stretches(words).hashes(place, place + min_words).view(np.int64), at=at.astype(np.int32))
+
+
+def merged(first: np.ndarray, last: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Ranges of stretches as runs of words ``(begin, end)``; runs that touch are one."""
+    order = np.argsort(first, kind="stable")
+    begin, end = first[order], np.maximum.accumulate(last[order]) + min_words
+    new = np.flatnonzero(np.append(True, begin[1:] > end[:-1]))
+    return list(zip(begin[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist(), strict=True))
+
+
+def without(text: bytes, starts: np.ndarray, ends: np.ndarray, runs: list[tuple[int, int]]) -> bytes:
+    """``text`` without runs of words; ``starts`` and ``ends`` are the places of its words.
 
-
-def repeated_stretches(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
-    """Stretches that occurred earlier, one row per text: ``_id, _text, _gone`` (sorted numbers of their first words).
+    White space behind a run goes along, but line ends stay unless nothing is
+    left of the line.
+    """
+    kept, at = [], 0
+    for begin, end in runs:
+        cut, behind = int(starts[begin]), int(starts[end]) if end < len(starts) else len(text)
+        opens_line = cut == 0 or b"\n" in text[int(ends[begin - 1]) if begin else 0 : cut]
+        kept.append(text[at:cut])
+        at = text.find(b"\n", int(ends[end - 1]), behind)
+        at = behind if at < 0 else at + opens_line
+        if at == behind == len(text) and opens_line and b"\n" not in text[int(ends[end - 1]) :]:
+            # The last line is gone: so is the line end before it.
+            whole = b"".join(kept)
+            line = whole.rfind(b"\n")
+            kept = [whole[:line] if line >= 0 and not whole[line:].strip() else whole]
+    return b"".join([*kept, text[at:]])
+
+
+def cut_texts(column: pa.Array, gone: pa.Array, min_words: int) -> pa.Array:
+    """Each text without the stretches in ``gone``, and the number of words that went."""
+    data, offsets = text_bytes(column)
+    starts, ends, begins = word_spans(data, offsets, ~SEPARATORS)
+    row, first, last = _ranges(gone)
+    bounds = np.searchsorted(row, np.arange(len(column) + 1))
+    texts, removed = [], []
+    for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        if a == b:
+            texts.append(None)
+            removed.append(0)
+            continue
+        runs = merged(first[a:b], last[a:b], min_words)
+        words = slice(begins[i], begins[i + 1])
+        texts.append(without(data[offsets[i] : offsets[i + 1]].tobytes(), starts[words] - offsets[i], ends[words] - offsets[i], runs).decode())
+        removed.append(sum(e - s for s, e in runs))
+    return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
+
+
+def repeated_spans(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
+    """Stretches that occurred earlier, one row per text: ``_id, _text, _gone`` (their ranges ``first`` to ``last``).
 
     A stretch goes if an equal one lies in a document with a smaller id, or
     earlier in the same document without sharing a word with it.
     """
-    marks = written(stretch_marks(docs, id, text, min_words), "stretch-marks")
-    # Of equal texts only the first is compared with others; the later ones go as a whole.
-    texts = marks.groupBy("_id", "_text").agg(F.max("last").alias("_last"))
-    firsts = texts.groupBy("_text").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    copies = texts.join(firsts, "_text").where("_id > _first").select("_id", "_text", F.sequence(F.lit(0), "_last").alias("_gone"))
-    marks = marks.groupBy("_text", "mark", "first", "last").agg(F.min("_id").alias("_id"))
-    shared = marks.groupBy("mark").agg(F.count("*").alias("_n")).where("_n > 1").select("mark")
-    likely = (marks.join(shared, "mark", "left_semi").groupBy("_id", "_text")
-              .agg(F.flatten(F.collect_list(F.sequence("first", "last"))).alias("_at")))
-    runs = docs.select(id, text).join(likely, (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")))
-    runs = over_stretches(runs.select("_id", "_text", "_at", word_hashes(text).alias("_words")), "_words", min_words, F.xxhash64)
-    runs = runs.select("_id", "_text", F.explode(F.transform("_at", lambda i: F.struct(F.get("_words", i).alias("run"), i.alias("at")))).alias("r"))
+    @F.arrow_udf(_SPANS)
+    def spans_of(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([marked_spans(column[a:b], min_words) for a, b in parts(column)])
+
+    @F.arrow_udf(_STRETCHES)
+    def stretches_of(column: pa.Array, ranges: pa.Array) -> pa.Array:
+        return pa.concat_arrays([single_stretches(column[a:b], ranges[a:b], min_words) for a, b in parts(column)])
+
+    own = F.struct("_id", "_text")
+    spans = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), F.explode(spans_of(F.col(text))).alias("s"))
+    spans = written(spans.select("_id", "_text", "s.*"), "spans")
+    shared = spans.groupBy("mark").agg(F.count("*").alias("_n")).where("_n > 1").select("mark")
+    spans = written(spans.join(shared, "mark", "left_semi"), "shared-spans")
+
+    heads = written(spans.groupBy("mark", "span").agg(F.min(F.struct("_id", "_text", "first", "last")).alias("_head"), F.count("*").alias("_n")), "first-spans")
+    whole = spans.join(heads.where("_n > 1"), ["mark", "span"]).where(own > F.struct("_head._id", "_head._text"))
+
+    edges = heads.join(heads.groupBy("mark").agg(F.count("*").alias("_k")).where("_k > 1"), "mark", "left_semi").select("_head.*")
+    edges = edges.groupBy("_id", "_text").agg(F.collect_list(F.struct("first", "last")).alias("_at"))
+    runs = docs.select(id, text).join(edges, (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")))
+    runs = runs.select("_id", "_text", F.explode(stretches_of(F.col(text), F.col("_at"))).alias("r"))
     runs = written(runs.select("_id", "_text", "r.*"), "stretches")
     first = runs.groupBy("run").agg(F.min(F.struct("_id", "_text", "at")).alias("_origin"), F.count("*").alias("_n")).where("_n > 1")
-    own, origin = F.struct("_id", "_text"), F.struct("_origin._id", "_origin._text")
-    later = runs.join(first, "run").where((own > origin) | ((own == origin) & (F.col("at") >= F.col("_origin.at") + min_words)))
-    return later.groupBy("_id", "_text").agg(F.sort_array(F.collect_set("at")).alias("_gone")).unionByName(copies)
-
-
-def without(text: Column, gone: Column, min_words: int) -> Column:
-    """``text`` without the stretches that begin at the words numbered in ``gone``.
-
-    White space behind a run goes along, but line ends stay unless nothing is
-    left of the line.
-    """
-    starts = F.filter(gone, lambda x, k: (k == 0) | (x - F.get(gone, k - 1) > min_words))
-    ends = F.filter(gone, lambda x, k: (k == F.size(gone) - 1) | (F.get(gone, k + 1) - x > min_words))
-    # Every part is a word with the white space behind it; white space at the beginning is a part of its own.
-    lead = text.rlike(f"^{BLANK}").cast("int")
-
-    def cut(parts: Column, runs: Column) -> Column:
-        def between(k: Column) -> Column:
-            """What stays from behind run ``k - 1`` up to run ``k``."""
-            begin = F.when(k == 0, 0).otherwise(F.get(runs, k - 1)["b"] + 1)
-            end = F.coalesce(F.get(runs, k)["a"], F.size(parts))
-            return F.array_join(F.slice(parts, begin + 1, end - begin), "")
-
-        def line_end(run: Column) -> Column:
-            """The line ends behind a run, without that of a line that is gone."""
-            rest = F.regexp_extract(F.get(parts, run["b"]), r"(?s)\n.*", 0)
-            return F.when(opens_line(run), F.substring(rest, 2, 1 << 30)).otherwise(rest)
+    origin = F.struct("_origin._id", "_origin._text")
+    single = runs.join(first, "run").where((own > origin) | ((own == origin) & (F.col("at") >= F.col("_origin.at") + min_words)))
 
-        def opens_line(run: Column) -> Column:
-            return (run["a"] == 0) | F.get(parts, run["a"] - 1).contains("\n")
-
-        kept = F.concat(between(F.lit(0)), F.array_join(F.transform(runs, lambda r, k: F.concat(line_end(r), between(k + 1))), ""))
-        last = F.element_at(runs, -1)
-        at_end = (last["b"] == F.size(parts) - 1) & ~F.element_at(parts, -1).contains("\n") & opens_line(last)
-        return F.when(at_end, F.regexp_replace(kept, "\n[ \\t\\x0B\\f\\r]*\\z", "")).otherwise(kept)
-
-    runs = F.transform(F.arrays_zip(starts.alias("a"), ends.alias("b")), lambda r: F.struct((r["a"] + lead).alias("a"), (r["b"] + min_words - 1 + lead).alias("b")))
-    # The arrays around them bind parts and runs to names, so that a text is cut once and not for every run.
-    both = F.array(F.struct(F.split(text, f"(?<={BLANK})(?={SOLID})").alias("parts"), runs.alias("runs")))
-    return F.transform(both, lambda x: cut(x["parts"], x["runs"]))[0]
+    gone = whole.select("_id", "_text", "first", "last").unionByName(single.select("_id", "_text", F.col("at").alias("first"), F.col("at").alias("last")))
+    return gone.groupBy("_id", "_text").agg(F.collect_list(F.struct("first", "last")).alias("_gone"))
 
 
 def drop_repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
@@ -138,13 +217,17 @@ def drop_repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text",
     shorter repeats stay.  "Earlier" follows the ids.  Rows that are equal in
     id and text are one document and get the same result.  Null texts, and
     rows with a null id, stay as they are; a text of which every word goes
-    becomes empty.
+    becomes empty.  An empty table gives an empty one.
     """
+    @F.arrow_udf("struct<text:string,removed:int>")
+    def cut(column: pa.Array, gone: pa.Array) -> pa.Array:
+        return pa.concat_arrays([cut_texts(column[a:b], gone[a:b], min_words) for a, b in parts(column)])
+
     docs = docs.drop("n_removed_words")
-    gone = repeated_stretches(docs, id, text, min_words)
-    # Each stretch adds the words that the one before it doesn't cover.
-    added = F.aggregate(F.transform("_gone", lambda x, k: F.least(F.lit(min_words), F.coalesce(x - F.get("_gone", k - 1), F.lit(min_words)))), F.lit(0), lambda a, n: a + n)
-    joined = docs.join(gone.withColumn("_removed", added), (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")), "left")
-    return (joined.withColumn(text, F.when(F.col("_gone").isNotNull(), without(F.col(text), F.col("_gone"), min_words)).otherwise(F.col(text)))
-            .withColumn("n_removed_words", F.coalesce("_removed", F.lit(0)))
-            .drop("_id", "_text", "_gone", "_removed"))
+    gone = repeated_spans(docs, id, text, min_words)
+    joined = docs.join(gone, (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")), "left")
+    touched: Column = F.col("_gone").isNotNull()
+    joined = joined.withColumn("_cut", cut(F.when(touched, F.col(text)), F.col("_gone")))  # other texts don't go to Python
+    return (joined.withColumn(text, F.when(touched, F.col("_cut.text")).otherwise(F.col(text)))
+            .withColumn("n_removed_words", F.coalesce("_cut.removed", F.lit(0)))
+            .drop("_id", "_text", "_gone", "_cut"))
