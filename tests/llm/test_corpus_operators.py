@@ -41,6 +41,11 @@ def test_mix_reaches_every_target_and_repeats_at_most_three_times(spark):
     shards = mixed.groupby("shard").copy_words.sum()
     assert len(shards) == 4 and shards.max() - shards.min() < 0.35 * shards.mean() + 80
     assert mixing.mix(docs.limit(0)).count() == 0
+    whole = mixing.mix(docs, block_words=16, levels=2, whole=True).toPandas()
+    assert (whole.copy_words == whole["size"]).all()
+    assert (whole.text == whole.doc_id.map(dict(enumerate(texts)))).all()
+    per["whole"] = whole.groupby("source", dropna=False).copy_words.sum()
+    assert (abs(per.whole - per.target) <= 21).all()  # half of the longest text
 
 
 def test_targets_stop_at_the_cap_and_share_the_excess(spark):

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from wickline.llm import divergence, fill_middle, licence_templates
+from wickline.llm import divergence, fill_middle, licence_templates, line_runs
 from wickline.llm.licence_templates import LICENCES, match_templates
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -176,3 +176,43 @@ def test_products_in_panels_give_the_same_prices(monkeypatch):
     share = lambda n, total: 1 + 10**9 * (int(n) + 2) // total
     pairs = [(share(a, 500), share(b, 800)) for a, b in zip(counts[0], counts[3])]
     assert whole[0, 3] == sum((p - q) ** 2 // (p + q) for p, q in pairs)
+
+
+# ---------------------------------------------------------------- repeated runs
+
+def test_runs_in_periodic_and_edited_texts_equal_brute_force(spark):
+    rng = random.Random(5)
+    width = 12
+    base = [rng.choice("abcdefghijklmnop") + rng.choice("xyz") for _ in range(90)]
+    texts = []
+    for i in range(120):
+        a = rng.randrange(60)
+        words = base[a : a + rng.randint(5, 60)]
+        if i % 3 == 0:  # an edited copy
+            words = [w if rng.random() < 0.93 else f"n{rng.randrange(99)}" for w in words]
+        if i % 4 == 0:  # a stretch that goes on in circles
+            words = words[:7] + [f"p{k % (1 + i % 17)}" for k in range(rng.randint(10, 50))] + words[7:]
+        texts.append(words + (words if i % 5 == 0 else []))
+    rows = [(i, " ".join(w), None, None) for i, w in enumerate(texts)]
+    rows += [(7, rows[7][1], None, None), (None, rows[0][1], None, None), (500, None, None, None), (501, " \n", None, None), (502, "own " * 70_000, None, None)]
+    seen, want = set(), {}
+    for i, words in enumerate(texts):
+        stretches = [tuple(words[k : k + width]) for k in range(len(words) - width + 1)]
+        first = {}
+        for k, s in enumerate(stretches):
+            first.setdefault(s, k)
+        gone = {k + j for k, s in enumerate(stretches) if s in seen or k - first[s] >= width for j in range(width)}
+        want[i] = [w for k, w in enumerate(words) if k not in gone]
+        seen.update(stretches)
+    got = line_runs.drop_repeated_runs(documents(spark, rows).repartition(3), min_words=width).collect()
+    assert len(got) == len(rows) and {r.form for r in got} == {"own"}
+    for r in got:
+        if r.doc_id is None:
+            assert r.text == rows[0][1]
+        elif r.doc_id < 500:
+            assert r.text.split() == want[r.doc_id], r.doc_id
+            assert r.n_removed_words == len(texts[r.doc_id]) - len(want[r.doc_id])
+        elif r.doc_id == 502:
+            assert r.text.split() == ["own"] * width
+        else:
+            assert r.text == {500: None, 501: " \n"}[r.doc_id]

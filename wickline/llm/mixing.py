@@ -114,12 +114,13 @@ def block_shards(targets: DataFrame, source: str, levels: int, block_words: int,
             .select(F.col(f"r.{source}").alias(source), "block", "shard"))
 
 
-def take_words(sized: DataFrame, sums: DataFrame, targets: DataFrame, id: str, source: str, seed: int) -> DataFrame:
+def take_words(sized: DataFrame, sums: DataFrame, targets: DataFrame, id: str, source: str, seed: int, whole: bool = False) -> DataFrame:
     """Add to each row ``source_size``, ``target``, ``taken`` and ``offset``.
 
     ``offset`` is the number of words before the document in its source's
     random order.  A source's ``taken`` words add up to its quota; only the
-    document at which the quota ends is taken in part.
+    document at which the quota ends is taken in part.  With ``whole`` that
+    document is taken whole or left out, whichever ends nearer to the quota.
     """
     earlier = Window.partitionBy(source).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sums.select(F.col(source).alias("_s"), F.col("_range").alias("_r"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_before"))
@@ -130,7 +131,10 @@ def take_words(sized: DataFrame, sums: DataFrame, targets: DataFrame, id: str, s
     offset = F.col("_before") + F.col("_inside")
     full = F.when(F.col("source_size") > 0, F.floor(F.col("quota") / F.col("source_size"))).otherwise(0).cast("long")
     rest = F.col("quota") - full * F.col("source_size") - offset
-    taken = F.col("size") * full + F.greatest(F.lit(0), F.least(F.col("size"), rest))
+    part = F.greatest(F.lit(0), F.least(F.col("size"), rest))
+    if whole:
+        part = F.when(2 * part >= F.col("size"), F.col("size")).otherwise(0)
+    taken = F.col("size") * full + part
     return placed.withColumn("offset", offset).withColumn("taken", taken.cast("long")).drop(
         "_place", "_range", "_inside", "_before", "_s", "_r", "quota")
 
@@ -178,14 +182,15 @@ def mix_plan(sized: DataFrame, id: str = "doc_id", source: str = "source", level
 
 
 def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", levels: int = 4,
-        block_words: int = 1 << 18, seed: int = 11) -> DataFrame:
+        block_words: int = 1 << 18, seed: int = 11, whole: bool = False) -> DataFrame:
     """The mixed corpus: one row per copy of a document that the mix takes.
 
     Keeps the columns of ``docs`` and adds those in ``MIX_COLUMNS``: ``size``
     (words of the document), ``source_size`` and ``target`` (words),
     ``copy`` (from 0), ``copy_words`` (fewer than ``size`` only where a
     source's quota ends), ``shard`` and ``place``, the row's order in its
-    shard.  A copy taken in part has its text cut behind the last word taken.
+    shard.  A copy taken in part has its text cut behind the last word taken; with
+    ``whole`` there is none, and a source may miss its target by half a document.
     Write with ``repartition("shard").sortWithinPartitions("shard", "place")``
     to lay the shards out.  Null and blank texts are never taken; an empty
     table gives an empty one.  Own columns that have one of the added names
@@ -194,7 +199,9 @@ def mix(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str =
     docs = docs.drop(*MIX_COLUMNS, "offset", "taken").withColumn("size", F.size(words(F.col(text))).cast("long"))
     sums = _sums(docs, id, source, seed)
     targets = source_targets(sums, source)
-    rows = deal_copies(take_words(docs, sums, targets, id, source, seed), targets, id, source, levels, block_words, seed)
+    rows = deal_copies(take_words(docs, sums, targets, id, source, seed, whole), targets, id, source, levels, block_words, seed)
+    if whole:
+        return rows.drop("offset", "taken")
     pieces = F.split(F.btrim(F.col(text), F.lit(BLANKS)), f"(?<={BLANK})(?={SOLID})")
     part = F.btrim(F.array_join(F.slice(pieces, F.lit(1), F.col("copy_words").cast("int")), ""), F.lit(BLANKS))
     return rows.withColumn(text, F.when(F.col("copy_words") < F.col("size"), part).otherwise(F.col(text))).drop("offset", "taken")
