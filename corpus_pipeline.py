@@ -38,8 +38,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mix of all sources by weight; a document comes as often as the mix takes it."""
-    return mix(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """The mix of all sources by weight; a document comes, whole, as often as the mix takes it."""
+    return mix(docs, whole=True).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
