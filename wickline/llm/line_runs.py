@@ -188,7 +188,7 @@ def repeated_spans(docs: DataFrame, id: str, text: str, min_words: int) -> DataF
         return pa.concat_arrays([single_stretches(column[a:b], ranges[a:b], min_words) for a, b in parts(column)])
 
     own = F.struct("_id", "_text")
-    spans = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), F.explode(spans_of(F.col(text))).alias("s"))
+    spans = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("_id"), F.hash(text).alias("_text"), F.explode(spans_of(F.col(text))).alias("s"))
     spans = written(spans.select("_id", "_text", "s.*"), "spans")
     shared = spans.groupBy("mark").agg(F.count("*").alias("_n")).where("_n > 1").select("mark")
     spans = written(spans.join(shared, "mark", "left_semi"), "shared-spans")
@@ -198,7 +198,7 @@ def repeated_spans(docs: DataFrame, id: str, text: str, min_words: int) -> DataF
 
     edges = heads.join(heads.groupBy("mark").agg(F.count("*").alias("_k")).where("_k > 1"), "mark", "left_semi").select("_head.*")
     edges = edges.groupBy("_id", "_text").agg(F.collect_list(F.struct("first", "last")).alias("_at"))
-    runs = docs.select(id, text).join(edges, (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")))
+    runs = docs.select(id, text).join(edges, (F.col(id) == F.col("_id")) & (F.hash(text) == F.col("_text")))
     runs = runs.select("_id", "_text", F.explode(stretches_of(F.col(text), F.col("_at"))).alias("r"))
     runs = written(runs.select("_id", "_text", "r.*"), "stretches")
     first = runs.groupBy("run").agg(F.min(F.struct("_id", "_text", "at")).alias("_origin"), F.count("*").alias("_n")).where("_n > 1")
@@ -225,7 +225,7 @@ def drop_repeated_runs(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
     docs = docs.drop("n_removed_words")
     gone = repeated_spans(docs, id, text, min_words)
-    joined = docs.join(gone, (F.col(id) == F.col("_id")) & (F.xxhash64(text) == F.col("_text")), "left")
+    joined = docs.join(gone, (F.col(id) == F.col("_id")) & (F.hash(text) == F.col("_text")), "left")
     touched: Column = F.col("_gone").isNotNull()
     joined = joined.withColumn("_cut", cut(F.when(touched, F.col(text)), F.col("_gone")))  # other texts don't go to Python
     return (joined.withColumn(text, F.when(touched, F.col("_cut.text")).otherwise(F.col(text)))
