@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from wickline.llm import divergence, fill_middle, licence_templates, line_runs
+from wickline.llm import divergence, fill_middle, licence_templates, line_runs, queries
 from wickline.llm.licence_templates import LICENCES, match_templates
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -128,6 +128,23 @@ def test_licence_texts_need_their_mandatory_wording():
         licence_templates.Automaton("<<1-2>> begins open", {})
 
 
+def test_mentions_equal_plain_counting(spark, tmp_path):
+    rng = random.Random(4)
+    phrases = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
+    pieces = ["GNU ", "general ", "Public-", "license ", "GNU General Public License, ", "lesser general public license ", "Apache ", "MIT\n", "cc ", "by ", "\u212a ", "\u00e9", "x "]
+    texts = odd_texts(rng, 400, pieces)
+    documents(spark, [(i, t, None, None) for i, t in enumerate(texts)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.scan_licences(spark, str(tmp_path)).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[r.doc_id] or "").translate(LOWER))
+        places = [(i, label) for label, phrase in phrases.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places}))
+        assert set(r.base_labels.split(",")) <= {"", *r.labels.split(",")}
+
+
 # ---------------------------------------------------------------- divergence
 
 def divergence_rows(rows, min_docs, top=10):

@@ -29,7 +29,7 @@ from wickline.llm.tokens import byte_set, lower_words, parts
 WORD = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 #: Mentions of a licence, by label.
-PHRASES = {"gpl": "general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
+PHRASES = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
 
 #: Notices that put a work under a licence, and licence texts, by label.
 LICENCES = {
