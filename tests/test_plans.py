@@ -46,3 +46,7 @@ def test_store_reads_only_the_log_columns_it_needs(spark):
     scan = [line for line in p.splitlines() if "FileScan parquet" in line][0]
     assert "StringStartsWith(topic,candles.)" in scan
     assert "timestampType" not in scan
+
+
+def test_lookups_never_broadcast_the_stored_candles(spark):
+    assert "Broadcast" not in plan(serving_jobs.lookup_candles(spark, data_dir("sf0.001")))
