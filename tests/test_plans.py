@@ -50,3 +50,7 @@ def test_store_reads_only_the_log_columns_it_needs(spark):
 
 def test_lookups_never_broadcast_the_stored_candles(spark):
     assert "Broadcast" not in plan(serving_jobs.lookup_candles(spark, data_dir("sf0.001")))
+
+
+def test_chart_views_never_broadcast_the_candle_messages(spark):
+    assert "Broadcast" not in plan(serving_jobs.live_candle_tail(spark, data_dir("sf0.001")))
