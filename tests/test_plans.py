@@ -2,7 +2,9 @@
 top-N, and no Python evaluation on the trade path."""
 
 from conftest import data_dir
+from wickline.operators.candles import candle_partials
 from wickline.plans import serving_jobs, store_jobs, trade_jobs
+from wickline.streaming.latest import STATE_COLUMNS, merge_newest
 
 
 def plan(df):
@@ -54,3 +56,8 @@ def test_lookups_never_broadcast_the_stored_candles(spark):
 
 def test_chart_views_never_broadcast_the_candle_messages(spark):
     assert "Broadcast" not in plan(serving_jobs.live_candle_tail(spark, data_dir("sf0.001")))
+
+
+def test_newest_candles_are_found_without_a_join(spark):
+    parts = candle_partials(trade_jobs.trades(spark, data_dir("sf0.001"))).select(*STATE_COLUMNS)
+    assert "Join" not in plan(merge_newest(parts, parts))

@@ -25,10 +25,9 @@ STATE_COLUMNS = ["symbol", "interval", "window_start", "length_ms", "open", "hig
 
 def merge_newest(current: DataFrame | None, update: DataFrame) -> DataFrame:
     """Per series keep the newest window, merging partials of that window."""
-    both = update if current is None else current.unionByName(update)
-    newest = both.groupBy("symbol", "interval").agg(F.max("window_start").alias("_top"))
-    top = both.join(newest, ["symbol", "interval"]).where(F.col("window_start") == F.col("_top")).drop("_top")
-    return merge_partials(top).select(*STATE_COLUMNS)
+    windows = merge_partials(update if current is None else current.unionByName(update))
+    newest = windows.groupBy("symbol", "interval").agg(F.max_by(F.struct(*STATE_COLUMNS), "window_start").alias("_newest"))
+    return newest.select("_newest.*")
 
 
 def start_latest_candles(trades: DataFrame, table_dir: str, checkpoint: str,
