@@ -1,9 +1,13 @@
 """Physical plans: pushed filters, pruned columns, hash aggregation, bounded
 top-N, and no Python evaluation on the trade path."""
 
+import datetime as dt
+
+import pytest
 from conftest import data_dir
 from wickline.operators.candles import candle_partials
 from wickline.plans import serving_jobs, store_jobs, trade_jobs
+from wickline.sources.logs import LOG_SCHEMA
 from wickline.streaming.latest import STATE_COLUMNS, merge_newest
 
 
@@ -11,6 +15,18 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def small_tables(spark, tmp_path):
+    """A folder with one made-up candle message, trade and chart view, small enough for any broadcast."""
+    at = dt.datetime(2030, 1, 1)
+    candle = b'{"symbol":"AAA","interval":"1s","window_start":0,"window_end":1000,"open":1,"high":1,"low":1,"close":1,"volume":1}'
+    trade = b'{"s":"AAA","p":"1.5","q":"2","E":1000}'
+    for name, topic, value in (("candle_log", "candles.1s", candle), ("trade_log", "trades.aaa", trade)):
+        spark.createDataFrame([(topic, 0, 1, None, value, at, 0)], LOG_SCHEMA).write.parquet(str(tmp_path / f"{name}.parquet"))
+    spark.createDataFrame([(1, at, None, "AAA", "1s", [0])], "view_id bigint, opened_at timestamp, closed_at timestamp, symbol string, interval string, hover_seconds array<bigint>").write.parquet(str(tmp_path / "chart_views.parquet"))
+    return str(tmp_path)
+
+
 def test_trade_scan_pushes_the_topic_filter_and_prunes_columns(spark):
     p = plan(trade_jobs.trades(spark, data_dir("sf0.001")))
     assert "StringStartsWith(topic,trades.)" in p
@@ -50,14 +66,14 @@ def test_store_reads_only_the_log_columns_it_needs(spark):
     assert "timestampType" not in scan
 
 
-def test_lookups_never_broadcast_the_stored_candles(spark):
-    assert "Broadcast" not in plan(serving_jobs.lookup_candles(spark, data_dir("sf0.001")))
+def test_lookups_never_broadcast_the_stored_candles(spark, small_tables):
+    assert "Broadcast" not in plan(serving_jobs.lookup_candles(spark, small_tables))
 
 
-def test_chart_views_never_broadcast_the_candle_messages(spark):
-    assert "Broadcast" not in plan(serving_jobs.live_candle_tail(spark, data_dir("sf0.001")))
+def test_chart_views_never_broadcast_the_candle_messages(spark, small_tables):
+    assert "Broadcast" not in plan(serving_jobs.live_candle_tail(spark, small_tables))
 
 
-def test_newest_candles_are_found_without_a_join(spark):
-    parts = candle_partials(trade_jobs.trades(spark, data_dir("sf0.001"))).select(*STATE_COLUMNS)
+def test_newest_candles_are_found_without_a_join(spark, small_tables):
+    parts = candle_partials(trade_jobs.trades(spark, small_tables)).select(*STATE_COLUMNS)
     assert "Join" not in plan(merge_newest(parts, parts))
