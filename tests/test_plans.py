@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 from conftest import data_dir
+from wickline.operators import lateness as L
 from wickline.operators.candles import candle_partials
 from wickline.plans import serving_jobs, store_jobs, trade_jobs
 from wickline.sources.logs import LOG_SCHEMA
@@ -77,3 +78,8 @@ def test_chart_views_never_broadcast_the_candle_messages(spark, small_tables):
 def test_newest_candles_are_found_without_a_join(spark, small_tables):
     parts = candle_partials(trade_jobs.trades(spark, small_tables)).select(*STATE_COLUMNS)
     assert "Join" not in plan(merge_newest(parts, parts))
+
+
+def test_trades_are_looked_up_once_for_all_intervals(spark, small_tables):
+    above_the_joins = plan(L.mark_late(trade_jobs.trades(spark, small_tables))).split("Join")[0]
+    assert "Generate inline" in above_the_joins

@@ -17,14 +17,14 @@ suffix minimum over ``u`` of the earliest arrival per ``u`` -- one row per
 window index, not per trade.  A trade in window ``w`` is late iff
 ``A_(w+1)`` arrived before it.
 
-The per-``u`` minima are first taken per topic partition with a packed
-decimal key (hash aggregate), then across topics on that small result.  The
-``A_k`` table has one row per window index and is joined to the trades by
-equality on ``k``; it is broadcast when its measured size allows.
+All intervals share their minima: trades are grouped once, by the longest unit
+of time that divides every interval, and the few rows of the units are grouped
+further.  A trade is then looked up once, by its unit, for all intervals.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,37 +41,38 @@ def _interval_specs(intervals: Iterable[str]) -> Column:
                      for lab in intervals])
 
 
+def _index(time: Column, length: int | Column) -> Column:
+    """The number of the stretch of ``length`` that holds a time, counted from the epoch."""
+    length = F.lit(length)
+    return F.call_function("div", time - F.pmod(time, length), length).cast("bigint")
+
+
+def _asked(trades: DataFrame, intervals: Iterable[str], unit: int) -> DataFrame:
+    """``unit, interval, len, k``: for every unit of time with a trade, the thresholds its trades ask about."""
+    units = trades.select(_index(F.col("event_ts"), unit).alias("unit")).distinct()
+    return units.select("unit", F.inline(_interval_specs(intervals))).withColumn(
+        "k", _index(F.col("unit") * unit, F.col("len")) + 1)
+
+
+def _unit_ms(intervals: Iterable[str]) -> int:
+    return math.gcd(*(interval_ms(lab) for lab in intervals))
+
+
 def thresholds(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
                delay_ms: int = 100) -> DataFrame:
     """``(interval, k) -> first_reaching``: the earliest arrival whose event time
     reaches ``k * L + delay``, for every window index a trade may ask about.
-
-    One aggregation pass serves all intervals: each trade contributes its
-    threshold index ``u`` (with its arrival key) and the index ``w + 1`` it
-    will ask about (without a key).  Also carries ``max_event_ts``, the
-    largest event time of the log, for the final watermark.
     """
-    key = O.packed_key(F.col("timestamp"), F.col("offset"))
-    x = trades.select("topic", "partition", "event_ts", key.alias("_key"),
-                      F.explode(_interval_specs(intervals)).alias("_iv"))
-    L = F.col("_iv.len")
-    u = F.floor((F.col("event_ts") - F.lit(delay_ms)) / L).cast("bigint")
-    asked = F.floor(F.col("event_ts") / L).cast("bigint") + 1
-    points = F.array(
-        F.struct(u.alias("k"), F.col("_key").alias("key")),
-        F.struct(asked.alias("k"), F.lit(None).cast(O.KEY_TYPE).alias("key")),
-    )
-    x = x.select(F.col("_iv.interval").alias("interval"), "topic", "partition", "event_ts",
-                 F.inline(points))
-    per_topic = x.groupBy("interval", "k", "topic", "partition").agg(
-        F.min("key").alias("_key"), F.max("event_ts").alias("_maxe"))
-    first = F.when(F.col("_key").isNotNull(),
-                   O.arrival_struct(F.col("_key"), F.col("topic"), F.col("partition")))
-    per_k = per_topic.groupBy("interval", "k").agg(F.min(first).alias("first"),
-                                                   F.max("_maxe").alias("max_event_ts"))
+    unit = _unit_ms(intervals)
+    me = O.arrival_struct_of(F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition"))
+    per_unit = trades.groupBy(_index(F.col("event_ts") - F.lit(delay_ms), unit).alias("unit")).agg(F.min(me).alias("first"))
+    reached = per_unit.select("first", "unit", F.inline(_interval_specs(intervals))).select(
+        "interval", _index(F.col("unit") * unit, F.col("len")).alias("k"), "first")
+    asked = _asked(trades, intervals, unit).select("interval", "k").distinct()
+    per_k = reached.unionByName(asked, allowMissingColumns=True).groupBy("interval", "k").agg(F.min("first").alias("first"))
     # Suffix minimum over k, per interval: one row per window index.
     return running(per_k, "first", "k", "first_reaching", "min", ["interval"], descending=True).select(
-        "interval", "k", "first_reaching", "max_event_ts")
+        "interval", "k", "first_reaching")
 
 
 def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
@@ -82,26 +83,22 @@ def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
     timestamp, symbol, price, size, event_ts``).  ``thr`` may pass in the
     (already measured) thresholds table.
 
-    One lookup serves all intervals, so the trades are decoded once.  The
-    table is bounded by the log's span (per day: 86,400 + 1,440 + 24 rows) and
-    broadcast after its size is measured; over a span too long for that the
-    join is a shuffle join, where adaptive execution splits the few hot
-    hour keys of the 1h interval.
+    The thresholds of all intervals are gathered for each unit of time (a
+    second, for the standard intervals), so a trade is joined before it is
+    repeated for its intervals.  Adaptive execution broadcasts the table if it
+    is small, and splits units with very many trades.
     """
     thr = thresholds(trades, intervals, delay_ms) if thr is None else thr
+    unit = _unit_ms(intervals)
+    lookup = (_asked(trades, intervals, unit).join(thr, ["interval", "k"], "left")
+              .groupBy("unit").agg(F.collect_list(F.struct("interval", F.col("len").alias("length_ms"), "first_reaching")).alias("_asked")))
     me = O.arrival_struct_of(F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition"))
-    t = (
-        trades.withColumn("_iv", F.explode(_interval_specs(intervals)))
-        .withColumn("interval", F.col("_iv.interval"))
-        .withColumn("length_ms", F.col("_iv.len"))
-        .drop("_iv")
-        .withColumn("window_start", F.col("event_ts") - F.pmod(F.col("event_ts"), F.col("length_ms")))
-        .withColumn("window_end", F.col("window_start") + F.col("length_ms"))
-        .withColumn("k", F.floor(F.col("event_ts") / F.col("length_ms")).cast("bigint") + 1)
-    )
-    t = t.join(thr.select("interval", "k", "first_reaching"), ["interval", "k"], "left")
-    return (t.withColumn("late", F.coalesce(F.col("first_reaching") < me, F.lit(False)))
-            .drop("k", "first_reaching"))
+    t = trades.withColumn("unit", _index(F.col("event_ts"), unit)).join(lookup, "unit")
+    return (t.select(*trades.columns, F.inline("_asked"))
+            .withColumn("window_start", F.col("event_ts") - F.pmod(F.col("event_ts"), F.col("length_ms")))
+            .withColumn("window_end", F.col("window_start") + F.col("length_ms"))
+            .withColumn("late", F.coalesce(F.col("first_reaching") < me, F.lit(False)))
+            .drop("first_reaching"))
 
 
 def watermark_before(trades: DataFrame, delay_ms: int = 100) -> DataFrame:

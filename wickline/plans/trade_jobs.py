@@ -96,10 +96,8 @@ def replay(t: DataFrame, delay_ms: int = 100) -> DataFrame:
     t = staged(t, "trades")
     thr = cut_lineage(L.thresholds(t, delay_ms=delay_ms))
     marked = L.mark_late(t, delay_ms=delay_ms, thr=thr)
-    # The thresholds table is written once; its maximum event time is the
-    # log's, so the final watermark costs no extra pass.
-    wm = thr.agg(F.max("max_event_ts")).scalar() - F.lit(delay_ms)
-    on_time = marked.where(~F.col("late"))
+    wm = t.agg(F.max("event_ts")).scalar() - F.lit(delay_ms)
+    on_time = marked.where(~F.col("late")).drop("late")
     return C.replay_aggregate(on_time).where(F.col("window_end") <= wm)
 
 
