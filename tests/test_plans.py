@@ -8,6 +8,7 @@ from conftest import data_dir
 from wickline.operators import lateness as L
 from wickline.operators.candles import candle_partials
 from wickline.plans import serving_jobs, store_jobs, trade_jobs
+from wickline.session import cut_lineage
 from wickline.sources.logs import LOG_SCHEMA
 from wickline.streaming.latest import STATE_COLUMNS, merge_newest
 
@@ -83,3 +84,10 @@ def test_newest_candles_are_found_without_a_join(spark, small_tables):
 def test_trades_are_looked_up_once_for_all_intervals(spark, small_tables):
     above_the_joins = plan(L.mark_late(trade_jobs.trades(spark, small_tables))).split("Join")[0]
     assert "Generate inline" in above_the_joins
+
+
+def test_corrected_candles_come_from_one_pass_over_the_trades(spark, small_tables):
+    trades = cut_lineage(trade_jobs.trades(spark, small_tables))
+    p = plan(L.corrected_candles(trades, thr=cut_lineage(L.thresholds(trades))))
+    # The thresholds are joined to units of time, and these to the trades.
+    assert p.count("Join") == 2

@@ -58,8 +58,8 @@ def finish_candles(df: DataFrame, keep=()) -> DataFrame:
                      "open", "high", "low", "close", "volume", *keep)
 
 
-def _partials_by_topic(x: DataFrame, key: Column, extra_group=()) -> DataFrame:
-    return x.groupBy(*GROUP, "length_ms", *extra_group, "topic", "partition").agg(
+def _partials_by_topic(x: DataFrame, key: Column) -> DataFrame:
+    return x.groupBy(*GROUP, "length_ms", "topic", "partition").agg(
         F.min_by("price", key).alias("open"),
         F.max_by("price", key).alias("close"),
         F.max("price").alias("high"),
@@ -69,22 +69,23 @@ def _partials_by_topic(x: DataFrame, key: Column, extra_group=()) -> DataFrame:
         F.max(key).alias("last_key"),
         F.max("event_ts").alias("max_event_ts"),
         F.count("*").alias("trades"),
+        *([F.count_if("late").alias("late_trades")] if "late" in x.columns else []),
     )
 
 
-def aggregate_expanded(x: DataFrame, extra_group=()) -> DataFrame:
+def aggregate_expanded(x: DataFrame) -> DataFrame:
     """Partial candles from trades already expanded per interval.
 
     ``x`` holds ``symbol, interval, length_ms, window_start`` plus the trade
     columns.  Columns out: the candle key, ``length_ms``, open, high, low,
     close, volume, ``max_event_ts``, ``trades`` (their number) and
     ``first_pos``/``last_pos`` structs ``(ts, topic, offset, partition)``.
-    ``extra_group`` names columns that split a candle's trades further.
+    A column ``late`` in ``x`` adds ``late_trades``, the number of rows where it is true.
     """
-    by_topic = _partials_by_topic(x, O.packed_key(F.col("timestamp"), F.col("offset")), extra_group)
+    by_topic = _partials_by_topic(x, O.packed_key(F.col("timestamp"), F.col("offset")))
     first = O.arrival_struct(F.col("first_key"), F.col("topic"), F.col("partition"))
     last = O.arrival_struct(F.col("last_key"), F.col("topic"), F.col("partition"))
-    return merge_partials(by_topic.withColumn("first_pos", first).withColumn("last_pos", last), [*GROUP, *extra_group])
+    return merge_partials(by_topic.withColumn("first_pos", first).withColumn("last_pos", last))
 
 
 def candle_partials(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS) -> DataFrame:
@@ -97,7 +98,7 @@ def replay_aggregate(expanded: DataFrame) -> DataFrame:
     return finish_candles(aggregate_expanded(expanded))
 
 
-def merge_partials(parts: DataFrame, group=GROUP) -> DataFrame:
+def merge_partials(parts: DataFrame) -> DataFrame:
     """Merge partial candles: open of the earliest first arrival, close of the
     latest last arrival, max of highs, min of lows, sum of volumes.
 
@@ -109,18 +110,18 @@ def merge_partials(parts: DataFrame, group=GROUP) -> DataFrame:
     """
     first = F.struct(F.col("first_pos").alias("pos"), F.col("open").alias("price"))
     last = F.struct(F.col("last_pos").alias("pos"), F.col("close").alias("price"))
-    counted = ["trades"] if "trades" in parts.columns else []
-    g = parts.groupBy(*group, "length_ms").agg(
+    counted = [c for c in ("trades", "late_trades") if c in parts.columns]
+    g = parts.groupBy(*GROUP, "length_ms").agg(
         F.array_min(F.collect_list(first)).alias("_first"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.array_max(F.collect_list(last)).alias("_last"),
         F.sum("volume").alias("volume"),
         F.max("max_event_ts").alias("max_event_ts"),
-        *([F.sum("trades").alias("trades")] if counted else []),
+        *(F.sum(c).alias(c) for c in counted),
     )
     return g.select(
-        *group, "length_ms",
+        *GROUP, "length_ms",
         F.col("_first.price").alias("open"), "high", "low", F.col("_last.price").alias("close"), "volume",
         F.col("_first.pos").alias("first_pos"), F.col("_last.pos").alias("last_pos"), "max_event_ts", *counted,
     )

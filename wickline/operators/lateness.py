@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions import ordering as O
 from wickline.functions.intervals import STANDARD_INTERVALS, interval_ms
-from wickline.operators.candles import GROUP, aggregate_expanded, finish_candles, merge_partials
+from wickline.operators.candles import aggregate_expanded, finish_candles
 from wickline.operators.running import running
 
 
@@ -133,12 +133,8 @@ def watermark_before(trades: DataFrame, delay_ms: int = 100) -> DataFrame:
 def corrected_candles(trades: DataFrame, delay_ms: int = 100, thr: DataFrame | None = None) -> DataFrame:
     """The candles that late trades belong to, as they are with them.
 
-    A window's late and its other trades each give a partial candle, and both
-    are merged.  Adds ``late_trades`` and ``published``: whether the window
-    had a candle without its late trades.
+    Adds ``late_trades`` and ``published``: whether the window had a candle
+    without its late trades.
     """
-    marked = mark_late(trades, delay_ms=delay_ms, thr=thr)
-    sides = aggregate_expanded(marked.withColumn("trades", F.lit(1)), ("late",))
-    counts = sides.groupBy(*GROUP).agg(F.sum(F.when(F.col("late"), F.col("trades"))).alias("late_trades"), F.bool_or(~F.col("late")).alias("published"))
-    affected = counts.where(F.col("late_trades").isNotNull())
-    return finish_candles(merge_partials(sides.drop("late")).join(affected, GROUP), ("late_trades", "published"))
+    candles = aggregate_expanded(mark_late(trades, delay_ms=delay_ms, thr=thr)).where(F.col("late_trades") > 0)
+    return finish_candles(candles.withColumn("published", F.col("trades") > F.col("late_trades")), ("late_trades", "published"))
