@@ -91,3 +91,11 @@ def test_corrected_candles_come_from_one_pass_over_the_trades(spark, small_table
     p = plan(L.corrected_candles(trades, thr=cut_lineage(L.thresholds(trades))))
     # The thresholds are joined to units of time, and these to the trades.
     assert p.count("Join") == 2
+
+
+def test_logs_are_read_and_shuffled_in_small_parts(spark, small_tables):
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    for name in names:
+        spark.conf.set(name, "64m")
+    trade_jobs.trades(spark, small_tables)
+    assert [spark.conf.get(name) for name in names] == ["16m", "16m"]
