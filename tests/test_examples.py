@@ -91,6 +91,16 @@ def test_plain_batch_counts_every_trade(spark):
     assert (got[("W", "1m", 0)][1], got[("W", "1m", 0)][4], got[("W", "1m", 0)][5]) == (1.0, 6.0, 6.0)
 
 
+def test_trades_dealt_by_hour_give_the_same_candles(spark):
+    # Event times at the borders of hours, also before 1970; windows of 7 minutes and of a day reach over hours.
+    times = [-3600001, -3600000, -3599999, -1, 0, 1, 3599999, 3600000, 7200000]
+    t = D.valid_trades(log_df(spark, [("trades.H", 0, i, i, trade("H", str(i + 1), "1", e)) for i, e in enumerate(times)]))
+    for intervals in (["1s", "1m", "1h"], ["7m", "1h"], ["1d"]):
+        for candles in (C.ohlcv, C.ohlcv_event_time):
+            expected = candles_by_key(candles(t, intervals))
+            assert candles_by_key(candles(C.by_hour(t, 5), intervals)) == expected and len(expected) > 1
+
+
 def test_watermark_replay_drops_late_trades_per_interval(spark):
     marked = L.mark_late(watermark_trades(spark), delay_ms=100)
     late = sorted((r.offset, r.interval) for r in marked.where("late").collect())

@@ -2,6 +2,7 @@
 top-N, and no Python evaluation on the trade path."""
 
 import datetime as dt
+import re
 
 import pytest
 from conftest import data_dir
@@ -45,6 +46,13 @@ def test_candle_path_is_hash_aggregated_without_python(spark):
     assert "HashAggregate" in first_agg
 
 
+@pytest.mark.parametrize("job", [trade_jobs.candles_event_time_order])
+def test_candles_of_all_intervals_need_one_shuffle_in_small_parts(spark, small_tables, job):
+    dealt = re.findall(r"Exchange hashpartitioning\((.*)\), REPARTITION_BY_NUM", plan(job(spark, small_tables)))
+    assert len(dealt) == 1 and "ENSURE_REQUIREMENTS" not in plan(job(spark, small_tables))
+    assert int(dealt[0].split(", ")[-1]) >= spark.sparkContext.defaultParallelism
+
+
 def test_top_n_per_series_is_limited_before_the_shuffle(spark):
     p = plan(trade_jobs.latest_hourly_candles(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p

@@ -19,6 +19,9 @@ hash-based with map-side partial aggregation:
 
 Partial aggregation also keeps a hot symbol from landing on one task: each
 map task emits one row per candle it saw, never the raw trades.
+
+Trades that ``by_hour`` has dealt out skip the shuffles of both steps: the
+trades of a symbol's hour are in one place, and its candles are made there.
 """
 
 from __future__ import annotations
@@ -29,18 +32,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import ordering as O
-from wickline.functions.intervals import STANDARD_INTERVALS, interval_ms, window_start
+from wickline.functions.intervals import STANDARD_INTERVALS, UNIT_MS, interval_ms, window_start
 
 CANDLE_COLUMNS = ["symbol", "interval", "window_start", "window_end",
                   "open", "high", "low", "close", "volume"]
 GROUP = ["symbol", "interval", "window_start"]
 
 
+def by_hour(trades: DataFrame, parts: int) -> DataFrame:
+    """Bring the trades of each symbol and hour of event time together, and add ``hour``, its number.
+
+    One shuffle of plain trades then serves for removing copies and for the
+    candles of all intervals that divide an hour.  Without it, most rows are
+    shuffled again for every interval, since few trades share a second.  The
+    number of ``parts`` must grow with the trades, so that a task's share doesn't.
+    """
+    hour = F.lit(UNIT_MS["h"])
+    number = F.call_function("div", F.col("event_ts"), hour) - (F.col("event_ts") % hour < 0).cast("bigint")
+    return trades.withColumn("hour", number).repartition(parts, "symbol", "hour")
+
+
+def _candle_key(df: DataFrame) -> list[str]:
+    return [*GROUP, "length_ms", *(c for c in ("hour",) if c in df.columns)]
+
+
 def expand_intervals(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS) -> DataFrame:
     """One row per trade and interval, with ``interval``, ``length_ms`` and ``window_start``.
 
     An event time so far out that the bounds of its window exceed 64 bits has none.
     """
+    intervals = list(intervals)
+    if any(UNIT_MS["h"] % interval_ms(lab) for lab in intervals):
+        trades = trades.drop("hour")  # windows reach over the hours of ``by_hour``
     specs = [F.struct(F.lit(lab).alias("interval"), F.lit(interval_ms(lab)).alias("length_ms"))
              for lab in intervals]
     return (
@@ -59,7 +82,7 @@ def finish_candles(df: DataFrame, keep=()) -> DataFrame:
 
 
 def _partials_by_topic(x: DataFrame, key: Column) -> DataFrame:
-    return x.groupBy(*GROUP, "length_ms", "topic", "partition").agg(
+    return x.groupBy(*_candle_key(x), "topic", "partition").agg(
         F.min_by("price", key).alias("open"),
         F.max_by("price", key).alias("close"),
         F.max("price").alias("high"),
@@ -111,7 +134,7 @@ def merge_partials(parts: DataFrame) -> DataFrame:
     first = F.struct(F.col("first_pos").alias("pos"), F.col("open").alias("price"))
     last = F.struct(F.col("last_pos").alias("pos"), F.col("close").alias("price"))
     counted = [c for c in ("trades", "late_trades") if c in parts.columns]
-    g = parts.groupBy(*GROUP, "length_ms").agg(
+    g = parts.groupBy(*_candle_key(parts)).agg(
         F.array_min(F.collect_list(first)).alias("_first"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -152,7 +175,7 @@ def ohlcv_event_time(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTE
         F.col("offset").alias("offset"),
         F.col("partition").alias("partition"),
     )
-    agg = x.groupBy(*GROUP, "length_ms").agg(
+    agg = x.groupBy(*_candle_key(x)).agg(
         F.min_by("price", pos).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),

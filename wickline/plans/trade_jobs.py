@@ -17,7 +17,8 @@ from wickline.operators.gaps import candle_gaps as find_gaps
 from wickline.operators.serving import latest_n
 from wickline.operators.store import as_candle_messages
 from wickline.session import cut_lineage, staged
-from wickline.plans.tables import log_table
+from wickline.plans.tables import log_table, small_parts, table_path
+from wickline.sources.logs import distinct_records, read_log
 from wickline.sources.publications import publish
 
 HISTORY_CANDLES = 150
@@ -27,6 +28,13 @@ def trades(spark: SparkSession, base: str) -> DataFrame:
     return D.valid_trades(log_table(spark, base, "trade_log"))
 
 
+def trades_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """The same trades, those of each symbol and hour together: copies and candles need no shuffle of their own."""
+    log = log_table(spark, base, "trade_log")
+    parts = small_parts(read_log(spark, table_path(base, "trade_log")))
+    return distinct_records(C.by_hour(D.valid_trades(log, dedupe=False), parts))
+
+
 def latest_hourly_candles(spark: SparkSession, base: str, n: int = HISTORY_CANDLES) -> DataFrame:
     """The newest ``n`` hourly candles of every symbol, from all valid trades."""
     hourly = C.ohlcv(trades(spark, base), ["1h"])
@@ -50,7 +58,7 @@ def custom_interval_candles(spark: SparkSession, base: str, interval: str = "5m"
 
 def candles_event_time_order(spark: SparkSession, base: str) -> DataFrame:
     """Candles whose open and close follow event time instead of arrival."""
-    return C.ohlcv_event_time(trades(spark, base)).drop("max_event_ts")
+    return C.ohlcv_event_time(trades_by_hour(spark, base)).drop("max_event_ts")
 
 
 def merge_candles(spark: SparkSession, base: str) -> DataFrame:
