@@ -46,7 +46,7 @@ def test_candle_path_is_hash_aggregated_without_python(spark):
     assert "HashAggregate" in first_agg
 
 
-@pytest.mark.parametrize("job", [trade_jobs.candles_event_time_order])
+@pytest.mark.parametrize("job", [trade_jobs.candles_event_time_order, trade_jobs.backfill_candles])
 def test_candles_of_all_intervals_need_one_shuffle_in_small_parts(spark, small_tables, job):
     dealt = re.findall(r"Exchange hashpartitioning\((.*)\), REPARTITION_BY_NUM", plan(job(spark, small_tables)))
     assert len(dealt) == 1 and "ENSURE_REQUIREMENTS" not in plan(job(spark, small_tables))

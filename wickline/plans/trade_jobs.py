@@ -43,7 +43,7 @@ def latest_hourly_candles(spark: SparkSession, base: str, n: int = HISTORY_CANDL
 
 def backfill_candles(spark: SparkSession, base: str) -> DataFrame:
     """1s, 1m and 1h candles from every valid trade, late or not, open windows included."""
-    return C.ohlcv(trades(spark, base))
+    return C.ohlcv(trades_by_hour(spark, base))
 
 
 def closed_candles(spark: SparkSession, base: str, delay_ms: int = 100) -> DataFrame:
