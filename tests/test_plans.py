@@ -8,7 +8,7 @@ import pytest
 from conftest import data_dir
 from wickline.operators import lateness as L
 from wickline.operators.candles import candle_partials
-from wickline.plans import serving_jobs, store_jobs, trade_jobs
+from wickline.plans import pipeline_jobs, serving_jobs, store_jobs, trade_jobs
 from wickline.session import cut_lineage
 from wickline.sources.logs import LOG_SCHEMA
 from wickline.streaming.latest import STATE_COLUMNS, merge_newest
@@ -53,6 +53,17 @@ def test_candles_of_all_intervals_need_one_shuffle_in_small_parts(spark, small_t
     assert int(dealt[0].split(", ")[-1]) >= spark.sparkContext.defaultParallelism
 
 
+def test_replayed_trades_are_shuffled_before_they_are_repeated_for_intervals(spark, small_tables):
+    p = plan(trade_jobs.replay_candles(spark, small_tables))
+    assert not re.search(r"hashpartitioning\(symbol#\d+, interval", p)
+
+
+def test_snapshots_replay_the_log_once(spark, small_tables):
+    requests = "request_id bigint, requested_at timestamp, symbols array<string>, count int"
+    spark.createDataFrame([(1, dt.datetime(2030, 1, 1), ["AAA"], None)], requests).write.parquet(f"{small_tables}/snapshot_requests.parquet")
+    assert "event_ts" not in plan(pipeline_jobs.trades_to_snapshot(spark, small_tables))
+
+
 def test_top_n_per_series_is_limited_before_the_shuffle(spark):
     p = plan(trade_jobs.latest_hourly_candles(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p

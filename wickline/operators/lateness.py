@@ -64,8 +64,7 @@ def thresholds(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
     reaches ``k * L + delay``, for every window index a trade may ask about.
     """
     unit = _unit_ms(intervals)
-    me = O.arrival_struct_of(F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition"))
-    per_unit = trades.groupBy(_index(F.col("event_ts") - F.lit(delay_ms), unit).alias("unit")).agg(F.min(me).alias("first"))
+    per_unit = trades.groupBy(_index(F.col("event_ts") - F.lit(delay_ms), unit).alias("unit")).agg(F.min(_arrival()).alias("first"))
     reached = per_unit.select("first", "unit", F.inline(_interval_specs(intervals))).select(
         "interval", _index(F.col("unit") * unit, F.col("len")).alias("k"), "first")
     asked = _asked(trades, intervals, unit).select("interval", "k").distinct()
@@ -75,13 +74,8 @@ def thresholds(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
         "interval", "k", "first_reaching")
 
 
-def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
-              delay_ms: int = 100, thr: DataFrame | None = None) -> DataFrame:
-    """One row per trade and interval with ``window_start``, ``window_end`` and ``late``.
-
-    ``trades`` are decoded, de-duplicated trades (``topic, partition, offset,
-    timestamp, symbol, price, size, event_ts``).  ``thr`` may pass in the
-    (already measured) thresholds table.
+def _with_thresholds(trades: DataFrame, intervals: Iterable[str], delay_ms: int, thr: DataFrame | None) -> DataFrame:
+    """``trades`` with ``_asked``: for each interval ``interval, length_ms, first_reaching``.
 
     The thresholds of all intervals are gathered for each unit of time (a
     second, for the standard intervals), so a trade is joined before it is
@@ -92,12 +86,37 @@ def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
     unit = _unit_ms(intervals)
     lookup = (_asked(trades, intervals, unit).join(thr, ["interval", "k"], "left")
               .groupBy("unit").agg(F.collect_list(F.struct("interval", F.col("len").alias("length_ms"), "first_reaching")).alias("_asked")))
-    me = O.arrival_struct_of(F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition"))
-    t = trades.withColumn("unit", _index(F.col("event_ts"), unit)).join(lookup, "unit")
+    return trades.withColumn("unit", _index(F.col("event_ts"), unit)).join(lookup, "unit")
+
+
+def _arrival() -> Column:
+    return O.arrival_struct_of(F.col("timestamp"), F.col("topic"), F.col("offset"), F.col("partition"))
+
+
+def mark_on_time(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
+                 delay_ms: int = 100, thr: DataFrame | None = None) -> DataFrame:
+    """``trades`` with ``on_time``, the intervals for which a trade is not late.
+
+    The narrow form of ``mark_late``: still one row per trade, to be shuffled
+    before it is repeated for its intervals.
+    """
+    kept = F.filter("_asked", lambda w: ~F.coalesce(w["first_reaching"] < _arrival(), F.lit(False)))
+    return _with_thresholds(trades, intervals, delay_ms, thr).select(*trades.columns, kept["interval"].alias("on_time"))
+
+
+def mark_late(trades: DataFrame, intervals: Iterable[str] = STANDARD_INTERVALS,
+              delay_ms: int = 100, thr: DataFrame | None = None) -> DataFrame:
+    """One row per trade and interval with ``window_start``, ``window_end`` and ``late``.
+
+    ``trades`` are decoded, de-duplicated trades (``topic, partition, offset,
+    timestamp, symbol, price, size, event_ts``).  ``thr`` may pass in the
+    (already measured) thresholds table.
+    """
+    t = _with_thresholds(trades, intervals, delay_ms, thr)
     return (t.select(*trades.columns, F.inline("_asked"))
             .withColumn("window_start", F.col("event_ts") - F.pmod(F.col("event_ts"), F.col("length_ms")))
             .withColumn("window_end", F.col("window_start") + F.col("length_ms"))
-            .withColumn("late", F.coalesce(F.col("first_reaching") < me, F.lit(False)))
+            .withColumn("late", F.coalesce(F.col("first_reaching") < _arrival(), F.lit(False)))
             .drop("first_reaching"))
 
 

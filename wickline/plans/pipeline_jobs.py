@@ -14,7 +14,7 @@ from wickline.operators.candles import CANDLE_COLUMNS
 from wickline.plans.feed_jobs import subscribed_records
 from wickline.plans.tables import table
 from wickline.plans.trade_jobs import replay, replay_candles
-from wickline.session import new_checkpoint_path
+from wickline.session import new_checkpoint_path, staged
 from wickline.sources.logs import LOG_SCHEMA
 from wickline.sources.publications import publish, published
 
@@ -24,9 +24,11 @@ def trades_to_snapshot(spark: SparkSession, base: str) -> DataFrame:
     into the field store with retention, and answer every snapshot request.
 
     The replayed candles are unique per window, so the store's first-write
-    rule keeps each of them.
+    rule keeps each of them.  They are written once: retention reads them
+    twice, and would otherwise replay the log twice.
     """
-    return V.snapshot_candles(table(spark, base, "snapshot_requests"), S.apply_retention(replay_candles(spark, base)))
+    candles = staged(replay_candles(spark, base), "candles")
+    return V.snapshot_candles(table(spark, base, "snapshot_requests"), S.apply_retention(candles))
 
 
 #: The trade log that the feed writes: records of a log, and the frame each came in.

@@ -103,9 +103,9 @@ def replay(t: DataFrame, delay_ms: int = 100) -> DataFrame:
     """
     t = staged(t, "trades")
     thr = cut_lineage(L.thresholds(t, delay_ms=delay_ms))
-    marked = L.mark_late(t, delay_ms=delay_ms, thr=thr)
+    marked = C.by_hour(L.mark_on_time(t, delay_ms=delay_ms, thr=thr), small_parts(t))
     wm = t.agg(F.max("event_ts")).scalar() - F.lit(delay_ms)
-    on_time = marked.where(~F.col("late")).drop("late")
+    on_time = C.expand_intervals(marked).where(F.array_contains("on_time", F.col("interval")))
     return C.replay_aggregate(on_time).where(F.col("window_end") <= wm)
 
 
