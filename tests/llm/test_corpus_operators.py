@@ -95,6 +95,17 @@ def test_repeated_runs_go_word_by_word(spark):
     assert want[2] == ["z1", "z2"]
 
 
+def test_repeated_runs_are_found_by_dataframe_operations_alone(spark):
+    # Invented words; tabs, blank lines and outer white space part them like single spaces.
+    rng = random.Random(11)
+    run = invented(rng, 55)
+    texts = [f"{run} x1", f"y1\t {run.replace(' ', '  ')}\n\ny2", f" z1\n{run.replace(' ', chr(9))} z2\n", f"u1 {run}"]
+    done = line_runs.drop_repeated_runs(documents(spark, texts))
+    plan = done._jdf.queryExecution().executedPlan().toString() + line_runs.marked_spans(documents(spark, texts), "doc_id", "text", 50)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+    assert [r.text for r in done.orderBy("doc_id").collect()] == [texts[0], "y1\t \n\ny2", " z1\nz2\n", "u1 "]
+
+
 def test_quality_rules_count_and_reject(spark):
     rng = random.Random(3)
     good = [invented(rng, 60) for _ in range(60)]
